@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import ship_package
+
 _SQL_LIMIT = 24  # up to this many columns (with the label) the plain SQL aggregate is used
 
 
@@ -100,6 +102,7 @@ def _moments_by_partition(data: DataFrame, cols: list[str], weight: str | None)
     from pyspark.ml.functions import array_to_vector
     from pyspark.ml.stat import Summarizer
 
+    ship_package(data.sparkSession)
     q = len(cols) + 1
     wcol = weight
 

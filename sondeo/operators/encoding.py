@@ -120,7 +120,7 @@ def selected_interaction_terms(df: DataFrame, pairs, terms=TERMS_37, key: str =
     return rows.select(key, F.inline(F.array(*items))).where(F.col("value") != 0).select(key, "term", "value")
 
 
-def interaction_vectors(df: DataFrame, terms=TERMS_37):
+def interaction_vectors(terms=TERMS_37):
     """Dense feature vector of main effects and pairwise products, for MLlib estimators."""
     from pyspark.ml.functions import array_to_vector
 

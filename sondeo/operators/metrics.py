@@ -86,3 +86,39 @@ def regression_metrics(scored: DataFrame, group_cols: list[str], truth: str = "l
         F.when(sst > 0, F.lit(1.0) - F.col("_sse") / sst).alias("r2"),
         F.sqrt(F.col("_sse") / F.col("n")).alias("rmse"),
     )
+
+
+def binomial_interval(spark, successes: int, trials: int, level: float = 0.95) -> tuple[float | None, float | None]:
+    """Exact (Clopper-Pearson) interval of a binomial proportion, from beta quantiles in the JVM."""
+    if trials <= 0:
+        return None, None
+    jvm = spark.sparkContext._jvm
+    beta = jvm.org.apache.commons.math3.distribution.BetaDistribution
+    tail = (1.0 - level) / 2.0
+    lo = 0.0 if successes == 0 else beta(float(successes), float(trials - successes + 1)).inverseCumulativeProbability(tail)
+    hi = 1.0 if successes == trials else beta(float(successes + 1), float(trials - successes)).inverseCumulativeProbability(1 - tail)
+    return float(lo), float(hi)
+
+
+def confusion_report(confusion: DataFrame, keys: list[str], weight: float = SENSITIVITY_WEIGHT) -> DataFrame:
+    """Counts, sensitivity, specificity, accuracy, kappa, no-information rate, exact 95% accuracy
+    interval and weighted score per group.
+
+    The input has one row per group, so the interval is computed on those few rows at the
+    driver with the JVM's beta quantiles.
+    """
+    spark = confusion.sparkSession
+    m = classification_metrics(confusion, keys, weight)
+    rows = confusion.join(m, keys).collect()
+    out = []
+    for r in rows:
+        total = r["tp"] + r["fp"] + r["tn"] + r["fn"]
+        lo, hi = binomial_interval(spark, r["tp"] + r["tn"], total)
+        nir = max(r["tp"] + r["fn"], r["tn"] + r["fp"]) / total if total else None
+        out.append(tuple(r[k] for k in keys) + (r["tp"], r["fp"], r["tn"], r["fn"], r["sensitivity"], r["specificity"],
+                                                 r["accuracy"], r["kappa"], nir, lo, hi, r["score"]))
+    key_schema = ", ".join(f"{k} string" for k in keys)
+    schema = (f"{key_schema}, tp bigint, fp bigint, tn bigint, fn bigint, sensitivity double, specificity double, "
+              "accuracy double, kappa double, no_information_rate double, accuracy_lower double, "
+              "accuracy_upper double, score double")
+    return spark.createDataFrame(out, schema)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import clean_for_topics, fold_lower, remove_words, split_words
+from ..session import ship_package
 from .lookup import anti_join_words, checked_broadcast, word_set
 
 
@@ -171,6 +172,7 @@ def _sparse(size: int):
 
 def lda_documents(quantized: DataFrame, index: DataFrame, n_terms: int) -> DataFrame:
     """(id, features): documents with some non-zero weight as sparse term-weight vectors."""
+    ship_package(quantized.sparkSession)
     nonzero = quantized.where(F.col("weight") > 0)
     rows = doc_term_vectors(nonzero, index, value="weight")
     return rows.select("id", _sparse(n_terms)(F.col("indices"), F.col("counts")).alias("features"))

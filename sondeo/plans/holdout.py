@@ -40,3 +40,10 @@ def ols_holdout(households: DataFrame, terms: list[str] = OLS_HOLDOUT_TERMS,
         sens.alias("sensitivity"), spec.alias("specificity"),
         weighted_score(sens, spec).alias("score"),
     )
+
+
+def poverty_ols_holdout(spark, folder: str, terms: list[str] = OLS_HOLDOUT_TERMS):
+    """Holdout confusion counts and weighted score of the least-squares income model."""
+    from ..sources.tables import read_table
+
+    return ols_holdout(read_table(spark, folder, "households"), terms)

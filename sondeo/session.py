@@ -66,3 +66,35 @@ def cut_lineage(df):
     """Materialize ``df`` as a reliable checkpoint in the shared folder (survives executor loss)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers that run Arrow batch functions.
+
+    Deployments that install the package on every node (or pass it with ``--py-files``)
+    need nothing. Otherwise a zip of the package is written once per application into the
+    shared work folder and added with ``addPyFile``, which distributes it to executors.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    root = checkpoint_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        _SHIPPED.add(sc.applicationId)
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.dirname(pkg_dir)
+    target = os.path.join(work_folder(spark, "package"), "sondeo.zip")
+    with zipfile.ZipFile(target, "w") as z:
+        for folder, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, base))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
