@@ -164,42 +164,96 @@ def coordinate_descent(cov: np.ndarray, cxy: np.ndarray, l1: float, l2: float, b
     return beta
 
 
-def elastic_net_path(m: Moments, alpha: float, lambdas, sd_scaled_l2: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Intercepts (L) and slopes (L x p) for each lambda, solved with warm starts.
+def batch_coordinate_descent(cov: np.ndarray, cxy: np.ndarray, l1: np.ndarray, l2: np.ndarray,
+                             start: np.ndarray, tol: float = 1e-8, max_sweeps: int = 3000) -> np.ndarray:
+    """Solve many penalized quadratics at once: row k minimizes b'Cb/2 - c'b + l1_k|b|_1 + l2_k|b|^2/2.
+
+    Coordinates are updated for all rows together (vectorized over candidates), keeping
+    R = B C current with rank-one updates. As in pathwise solvers, sweeps alternate between
+    the active set (columns non-zero in some row) until it settles and one full sweep that
+    confirms no other column enters.
+    """
+    b = np.array(start, dtype=float, copy=True)
+    k, p = b.shape
+    if k == 0 or p == 0:
+        return b
+    l1 = np.broadcast_to(np.asarray(l1, float), (k,))
+    l2 = np.broadcast_to(np.asarray(l2, float), (k,))
+    diag = np.diag(cov).copy()
+    scale = np.sqrt(np.maximum(diag, 1e-12))
+    r = b @ cov
+
+    def sweep(cols) -> float:
+        delta = 0.0
+        for j in cols:
+            denom = diag[j] + l2
+            old = b[:, j]
+            z = cxy[j] - r[:, j] + diag[j] * old
+            new = np.where(denom > 0, np.sign(z) * np.maximum(np.abs(z) - l1, 0.0) / np.where(denom > 0, denom, 1.0), 0.0)
+            d = new - old
+            if np.any(d != 0.0):
+                b[:, j] = new
+                r[:] += np.outer(d, cov[j])
+                delta = max(delta, float(np.max(np.abs(d))) * scale[j])
+        return delta
+
+    sweeps = 0
+    everything = range(p)
+    while sweeps < max_sweeps:
+        sweeps += 1
+        if sweep(everything) < tol:
+            break
+        active = np.flatnonzero(np.any(b != 0.0, axis=0))
+        while sweeps < max_sweeps:
+            sweeps += 1
+            if sweep(active) < tol:
+                break
+    return b
+
 
-    The l2 part carries the 1/sd_y factor of the label-scaled objective. Lambdas are
-    visited from large to small and returned in the given order.
+def ridge_path(cov: np.ndarray, cxy: np.ndarray, l2: np.ndarray) -> np.ndarray:
+    """Ridge solutions for many penalties from one eigendecomposition of the covariance."""
+    vals, vecs = np.linalg.eigh(cov)
+    proj = vecs.T @ cxy
+    denom = vals[None, :] + l2[:, None]
+    safe = np.where(np.abs(denom) > 1e-12, denom, np.inf)
+    return (proj[None, :] / safe) @ vecs.T
+
+
+def elastic_net_path(m: Moments, alpha: float, lambdas, sd_scaled_l2: bool = True,
+                     chunk: int = 64, tol: float = 1e-8, max_sweeps: int = 3000) -> tuple[np.ndarray, np.ndarray]:
+    """Intercepts (L) and slopes (L x p) for each lambda.
+
+    The l2 part carries the 1/sd_y factor of the label-scaled objective. Penalties at or
+    above lambda_max give all-zero slopes; the rest are solved in chunks from large to
+    small, each chunk starting from the previous chunk's smallest-penalty solution.
+    Returned in the given order.
     """
     xm, ym, cov, cxy = m.centered()
     sd_y = np.sqrt(max(m.yty / m.sw - ym * ym, 0.0)) if sd_scaled_l2 else 1.0
+    sd_y = sd_y if sd_y > 0 else 1.0
     lambdas = np.asarray(lambdas, dtype=float)
-    order = np.argsort(-lambdas, kind="stable")
-    lmax = float(np.max(np.abs(cxy))) / alpha if alpha > 0 else np.inf
     coefs = np.zeros((len(lambdas), m.p))
-    beta = np.zeros(m.p)
-    for idx in order:
+    if m.p == 0 or len(lambdas) == 0:
+        return ym - coefs @ xm, coefs
+    if alpha == 0:
+        coefs = ridge_path(cov, cxy, lambdas / sd_y)
+        return ym - coefs @ xm, coefs
+    lmax = float(np.max(np.abs(cxy))) / alpha
+    order = np.argsort(-lambdas, kind="stable")
+    todo = [i for i in order if lambdas[i] < lmax]
+    warm = np.zeros(m.p)
+    for s in range(0, len(todo), chunk):
+        idx = np.asarray(todo[s:s + chunk])
         lam = lambdas[idx]
-        if alpha > 0 and lam >= lmax:
-            beta = np.zeros(m.p)
-        else:
-            l2 = lam * (1 - alpha) / (sd_y if sd_y > 0 else 1.0)
-            if alpha == 0:
-                beta = _ridge(cov, cxy, l2)
-            else:
-                beta = coordinate_descent(cov, cxy, lam * alpha, l2, beta)
-        coefs[idx] = beta
+        sol = batch_coordinate_descent(cov, cxy, lam * alpha, lam * (1 - alpha) / sd_y,
+                                       np.tile(warm, (len(idx), 1)), tol=tol, max_sweeps=max_sweeps)
+        coefs[idx] = sol
+        warm = sol[-1]
     intercepts = ym - coefs @ xm
     return intercepts, coefs
 
 
-def _ridge(cov, cxy, l2):
-    a = cov + l2 * np.eye(len(cxy))
-    try:
-        return np.linalg.solve(a, cxy)
-    except np.linalg.LinAlgError:
-        return np.linalg.lstsq(a, cxy, rcond=None)[0]
-
-
 def path_table(spark: SparkSession, terms: list[str], lambdas, intercepts, coefs) -> DataFrame:
     """Long table (lambda, term, estimate) with zeros listed; size is lambdas x terms."""
     rows = []

@@ -98,6 +98,50 @@ def design_moments(df: DataFrame, features: list[str], label: str, weight: str |
     return _moments_by_partition(data, cols, weight)
 
 
+def array_moments(data: DataFrame, p: int, names: list[str] | None = None) -> Moments:
+    """Moments of [1, x, y] where ``x`` is an array<double> column of length p and ``y`` a double.
+
+    For wide designs (hundreds of terms) kept as one array per row instead of p columns;
+    rows with a NULL or NaN anywhere are left out.
+    """
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Summarizer
+
+    ship_package(data.sparkSession)
+    q = p + 2
+    clean = data.where(F.col("y").isNotNull() & ~F.isnan("y") & F.col("x").isNotNull()
+                       & ~F.exists("x", lambda v: v.isNull() | F.isnan(v)))
+
+    def partial(batches):
+        import pandas as pd
+
+        acc = np.zeros((q, q))
+        count = 0
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            z = np.empty((len(pdf), q))
+            z[:, 0] = 1.0
+            z[:, 1:-1] = np.stack(pdf["x"].to_numpy()).astype(float)
+            z[:, -1] = pdf["y"].to_numpy(dtype=float)
+            acc += z.T @ z
+            count += len(pdf)
+        yield pd.DataFrame({"i": np.arange(q, dtype=np.int32), "n": [float(count)] + [0.0] * (q - 1),
+                            "v": [acc[i] for i in range(q)]})
+
+    schema = T.StructType([T.StructField("i", T.IntegerType()), T.StructField("n", T.DoubleType()),
+                           T.StructField("v", T.ArrayType(T.DoubleType()))])
+    summed = (clean.select("x", "y").mapInPandas(partial, schema).withColumn("v", array_to_vector("v"))
+              .groupBy("i").agg(Summarizer.sum(F.col("v")).alias("v"), F.sum("n").alias("n")))
+    zz = np.zeros((q, q))
+    n = 0
+    for r in summed.collect():  # q rows of q numbers: the model-sized summary
+        zz[r["i"]] = r["v"].toArray()
+        if r["i"] == 0:
+            n = int(r["n"])
+    return Moments(names or [f"x{j}" for j in range(p)], zz, n)
+
+
 def _moments_by_partition(data: DataFrame, cols: list[str], weight: str | None) -> Moments:
     from pyspark.ml.functions import array_to_vector
     from pyspark.ml.stat import Summarizer

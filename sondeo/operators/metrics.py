@@ -122,3 +122,10 @@ def confusion_report(confusion: DataFrame, keys: list[str], weight: float = SENS
               "accuracy double, kappa double, no_information_rate double, accuracy_lower double, "
               "accuracy_upper double, score double")
     return spark.createDataFrame(out, schema)
+
+
+def tuning_curve(candidates: DataFrame, parameter: str, metric: str) -> DataFrame:
+    """One row per parameter value: candidates, and mean, minimum and maximum of the metric (NULLs ignored)."""
+    return candidates.groupBy(F.col(parameter).cast("double").alias("parameter_value")).agg(
+        F.count(F.lit(1)).cast("long").alias("n_candidates"), F.avg(metric).alias("mean_metric"),
+        F.min(metric).cast("double").alias("min_metric"), F.max(metric).cast("double").alias("max_metric"))
