@@ -143,7 +143,9 @@ def term_totals(counts: DataFrame, weights: DataFrame, k: int = 50) -> DataFrame
     c = counts.groupBy("term").agg(F.sum("n").cast("double").alias("total")).withColumn("measure", F.lit("count"))
     t = weights.groupBy("term").agg(F.sum("tf_idf").alias("total")).withColumn("measure", F.lit("tf_idf"))
     both = c.unionByName(t)  # vocabulary-sized
-    order = Window.partitionBy("measure").orderBy(F.col("total").desc(), F.col("term"))
+    # Sums of equal weights added in a different order can differ in the last bits: rank on
+    # the total rounded to 9 decimals so such ties fall to the term order.
+    order = Window.partitionBy("measure").orderBy(F.bround("total", 9).desc(), F.col("term"))
     ranked = both.withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.where(F.col("rank") <= k).select("measure", "rank", "term", "total")
 
@@ -179,12 +181,19 @@ def lda_documents(quantized: DataFrame, index: DataFrame, n_terms: int) -> DataF
 
 
 def fit_lda(docs: DataFrame, k: int = 3, seed: int = 666, max_iter: int = 50, subsampling_rate: float = 0.2,
-            optimizer: str = "online"):
-    """Latent Dirichlet allocation on the weight vectors (variational, mini-batch online by default)."""
+            optimizer: str = "em"):
+    """Latent Dirichlet allocation on the weight vectors.
+
+    The default is MLlib's batch EM over the document-term graph (every document in every
+    iteration, checkpointed every 10 iterations); ``optimizer='online'`` switches to
+    mini-batch variational updates on a ``subsampling_rate`` share of the documents per
+    iteration, for corpora too large for full passes.
+    """
     from pyspark.ml.clustering import LDA
 
-    lda = LDA(k=k, seed=seed, maxIter=max_iter, optimizer=optimizer, subsamplingRate=subsampling_rate,
-              featuresCol="features")
+    lda = LDA(k=k, seed=seed, maxIter=max_iter, optimizer=optimizer, featuresCol="features", checkpointInterval=10)
+    if optimizer == "online":
+        lda.setSubsamplingRate(subsampling_rate)
     return lda.fit(docs)
 
 

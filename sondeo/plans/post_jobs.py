@@ -84,7 +84,7 @@ TERM_TOTALS_SQL = (
     f"WITH c AS ({PRUNED_COUNTS_SQL}), w AS ({TF_IDF_SQL}), t AS ("
     "SELECT 'count' AS measure, term, sum(n)::DOUBLE AS total FROM c GROUP BY term UNION ALL "
     "SELECT 'tf_idf', term, sum(tf_idf) FROM w GROUP BY term), r AS (SELECT measure, "
-    "(row_number() OVER (PARTITION BY measure ORDER BY total DESC, term))::INT AS rank, term, total FROM t) "
+    "(row_number() OVER (PARTITION BY measure ORDER BY round_even(total, 9) DESC, term))::INT AS rank, term, total FROM t) "
     "SELECT * FROM r WHERE rank <= 50")
 
 DOC_TERM_GRID_SQL = (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import sys
+import tempfile
 
 import pytest
 
@@ -14,15 +15,27 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 def spark():
     from sondeo.session import local_session
 
-    return local_session(cores=4, shuffle_partitions=4)
+    session = local_session(cores=4, shuffle_partitions=4)
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sondeo-test-ckpt-"))
+    return session
 
 
 @pytest.fixture(scope="session")
 def data_dir():
-    root = os.environ["TEST_DATA_DIR"]
-    return root
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
 def sf001(data_dir):
     return os.path.join(data_dir, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def sf0001(data_dir):
+    return os.path.join(data_dir, "sf0.001")
+
+
+@pytest.fixture
+def scratch():
+    return tempfile.mkdtemp(prefix="sondeo-test-")
