@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .ranking import exact_quantiles
+
 _NUMERIC = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T.ByteType, T.DecimalType)
 
 
@@ -112,20 +114,12 @@ def _long(df: DataFrame, variables: list[str], keep: list[str]) -> DataFrame:
     return df.select(*keep, F.inline(F.array(*items)))
 
 
-def exact_percentiles(long: DataFrame, keys: list[str], value: str, probs: list[float]) -> DataFrame:
-    """Percentiles with linear interpolation between order statistics, per group.
-
-    Spark's exact ``percentile`` keeps a value -> count map per group, so its memory is
-    bounded by the distinct values of a group, not by its rows.
-    """
-    return long.groupBy(*keys).agg(F.count(value).alias("n"), F.percentile(value, F.array(*[F.lit(p) for p in probs])).alias("_q"))
 
 
 def box_stats(df: DataFrame, variables: list[str], group: str = "pobre") -> DataFrame:
     """Quartiles, 1.5 IQR whiskers (extreme values inside the fences) and outlier counts."""
     long = _long(df, variables, [group]).where(F.col("value").isNotNull() & ~F.isnan("value"))
-    q = exact_percentiles(long, ["variable", group], "value", [0.25, 0.5, 0.75])
-    q = q.select("variable", group, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    q = exact_quantiles(long, ["variable", group], "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     fences = q.select("variable", group, (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
                       (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"))
     v = F.col("value")

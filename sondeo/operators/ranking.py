@@ -59,3 +59,45 @@ def holm_adjust(df: DataFrame, p_col: str, tiebreak: list[str], out: str = "p_ad
                 .withColumn(out, F.least(F.lit(1.0), F.greatest(F.col("_cm"), F.coalesce(F.col("_prev"), F.col("_cm")))))
                 .drop("_part", "_rn", "_off", "_v", "_cm", "_prev"))
     return adjusted.unionByName(missing)
+
+
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float], names: list[str]) -> DataFrame:
+    """Per group of ``keys``: n and the quantiles at ``probs`` with linear interpolation between
+    order statistics (position p * (n - 1), 0-based), NULL values left out.
+
+    No group is ever gathered in one place: rows are range-partitioned on (keys, value),
+    per-partition group sizes (one row each) give every partition its rank offset, and only
+    the few rows at the needed ranks are selected and interpolated.
+    """
+    v = F.col(value)
+    valid = df.select(*keys, v.cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A row id breaks ties so that a value repeated in a third of the rows still spreads
+    # over several range partitions; the result is checkpointed, so it is computed once.
+    valid = valid.withColumn("_t", F.monotonically_increasing_id())
+    ranged = valid.repartitionByRange(parts, *keys, "_v", "_t").withColumn("_part", F.spark_partition_id())
+    from ..session import cut_lineage
+
+    ranged = cut_lineage(ranged)
+    sizes = ranged.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    totals = sizes.groupBy(*keys).agg(F.sum("_n").alias("n"))
+    # needed 0-based ranks per group: floor and ceil of p (n - 1)
+    wanted = totals.select(*keys, "n", F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_q"), (F.lit(p) * (F.col("n") - 1)).alias("_h")) for i, p in enumerate(probs)])))
+    ranks = wanted.select(*keys, "_q", "_h", F.explode(F.array(F.floor("_h"), F.ceil("_h"))).alias("_r")).distinct()
+    located = ranks.join(sizes, keys).where((F.col("_r") >= F.col("_off")) & (F.col("_r") < F.col("_off") + F.col("_n")))
+    located = located.select(*keys, "_q", "_h", "_r", "_part", (F.col("_r") - F.col("_off") + 1).alias("_local"))
+    targets = located.select("_part", *keys).distinct()
+    local = Window.partitionBy("_part", *keys).orderBy("_v", "_t")
+    picked = (ranged.join(F.broadcast(targets), ["_part", *keys], "left_semi")  # probs x groups rows
+              .withColumn("_local", F.row_number().over(local)))
+    values = picked.join(F.broadcast(located), ["_part", *keys, "_local"]).select(*keys, "_q", "_h", "_r", "_v")
+    at = values.groupBy(*keys, "_q", "_h").agg(
+        F.min(F.when(F.col("_r") == F.floor("_h"), F.col("_v"))).alias("_lo"),
+        F.min(F.when(F.col("_r") == F.ceil("_h"), F.col("_v"))).alias("_hi"))
+    q = at.select(*keys, "_q", (F.col("_lo") + (F.col("_h") - F.floor("_h")) * (F.col("_hi") - F.col("_lo"))).alias("_x"))
+    wide = q.groupBy(*keys).pivot("_q", list(range(len(probs)))).agg(F.first("_x"))
+    wide = wide.select(*keys, *[F.col(str(i)).alias(n) for i, n in enumerate(names)])
+    return totals.join(wide, keys)

@@ -205,7 +205,11 @@ def household_stratified_folds(spark: SparkSession, folder: str, v: int = 5, see
 
 def quartile_of(df: DataFrame, column: str, out: str = "quartile") -> DataFrame:
     """Quartile 1-4 of a column, cut at its interpolated quartiles; a value on a cut goes lower."""
-    cuts = df.agg(F.percentile(column, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_c")).first()["_c"]
+    from ..operators.ranking import exact_quantiles
+
+    keyed = df.select(F.lit(1).alias("_all"), column)
+    cuts = exact_quantiles(keyed, ["_all"], column, [0.25, 0.5, 0.75], ["a", "b", "c"]).first()
+    cuts = [cuts["a"], cuts["b"], cuts["c"]]
     v = F.col(column)
     q = (F.when(v <= F.lit(cuts[0]), 1).when(v <= F.lit(cuts[1]), 2).when(v <= F.lit(cuts[2]), 3).otherwise(4))
     return df.withColumn(out, q.cast("int"))
