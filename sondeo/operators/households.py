@@ -55,8 +55,9 @@ def prepare_households(households: DataFrame, excluded_domain: str = CAPITAL) ->
     Only the exact ``dominio`` value is removed (a NULL area is kept). NaN and NULL in the
     four ratio columns become 0; ``log_ingtot = ln(ingtotugarr + 1)``, so zero income gives 0.
     """
-    base = clean_households(households)
-    kept = base.where(~F.col("dominio").eqNullSafe(F.lit(excluded_domain)))
+    # Rows that share an id are exact copies, so the area filter can run before the
+    # de-duplication shuffle (and reach the scan) without changing the result.
+    kept = clean_households(households.where(~F.col("dominio").eqNullSafe(F.lit(excluded_domain))))
     filled = kept.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in RATIO_COLUMNS})
     return filled.withColumn("log_ingtot", F.log1p("ingtotugarr"))
 
