@@ -55,12 +55,18 @@ class DeliveryModels:
 
         Only column expressions and model transforms: works on batch and streaming frames.
         """
+        from pyspark.ml.functions import array_to_vector
+
         prepared = prepare_for_scoring(households, self.stats)
-        feats = self.design.with_features(prepared, ["id", "npersug", "lp"])
+        # Every row is scored in the same pass; a row with a missing predictor gets a
+        # placeholder vector and NULL labels.
+        zeros = array_to_vector(F.array(*[F.lit(0.0)] * len(self.design.terms)))
+        feats = prepared.select("id", "npersug", "lp", self.design.complete().alias("_ok"),
+                                F.when(self.design.complete(), self.design.vector()).otherwise(zeros).alias("features"))
         voted = trees.vote_share(self.classifier, feats).withColumn(
-            "classification_model", prob_label(F.col("probability"), 0.5, inclusive=True))
+            "classification_model", F.when(F.col("_ok"), prob_label(F.col("probability"), 0.5, inclusive=True)))
         scored = self.regressor.transform(voted).withColumn(
-            "regression_model", capita_label(F.col("prediction"), F.col("npersug"), F.col("lp")))
+            "regression_model", F.when(F.col("_ok"), capita_label(F.col("prediction"), F.col("npersug"), F.col("lp"))))
         return scored.select("id", "classification_model", "regression_model")
 
 
