@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from ..operators.encoding import factor_levels
 from ..operators.households import CATEGORICAL_COLUMNS, FULL_LEVEL_COLUMN, SCALED_COLUMNS, TERMS_37
 
+# Most levels a categorical column may have before one-hot encoding is refused; keeps the
+# level list collected to the driver model-sized.
+LEVEL_CAP = 10_000
+
 # Categorical predictors: every categorical column except the label.
 PREDICTOR_CATEGORICALS = [c for c in CATEGORICAL_COLUMNS if c != "pobre"]
 
@@ -69,6 +73,10 @@ def fit_tree_design(prepared: DataFrame, numeric: list[str] = SCALED_COLUMNS,
 
     ``clase`` keeps all of its levels, as in the linear designs.
     """
+    counts = factor_levels(prepared, categorical).groupBy("column_name").count().collect()
+    too_many = [r["column_name"] for r in counts if r["count"] > LEVEL_CAP]
+    if too_many:
+        raise ValueError(f"columns with more than {LEVEL_CAP} levels cannot be one-hot encoded: {too_many}")
     levels = factor_levels(prepared, categorical).select("column_name", "level", "level_index").collect()
     types = {f.name: f.dataType.simpleString() for f in prepared.schema.fields}
     by_col: dict[str, list[tuple[int, str]]] = {}

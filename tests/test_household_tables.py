@@ -100,3 +100,19 @@ def test_labels_inclusive_strict_and_null(spark):
 def test_half_to_even_rounding(spark):
     got = spark.createDataFrame([(0.5,), (1.5,), (2.5,)], "x double").select(F.bround("x", 0).alias("r")).collect()
     assert [r.r for r in got] == [0.0, 2.0, 2.0]
+
+
+def test_exact_quantiles_match_numpy_with_heavy_ties(spark):
+    import numpy as np
+
+    from sondeo.operators.ranking import exact_quantiles
+
+    rng = np.random.default_rng(5)
+    vals = np.where(rng.random(3000) < 0.35, 0.0, rng.normal(size=3000).round(2))
+    groups = rng.integers(0, 3, size=3000)
+    df = spark.createDataFrame([(int(g), float(v)) for g, v in zip(groups, vals)], "g int, v double").repartition(6)
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], ["q1", "q2", "q3"]).collect()}
+    for g in range(3):
+        x = vals[groups == g]
+        assert got[g].n == len(x)
+        assert np.allclose([got[g].q1, got[g].q2, got[g].q3], np.percentile(x, [25, 50, 75]))
