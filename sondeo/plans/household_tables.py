@@ -2,7 +2,7 @@
 
 Each job takes a session and the folder holding the tables and returns a DataFrame. The
 ``*_SQL`` constants state the same results in plain SQL over the raw tables (used as
-reference checks in the tests).
+independent checks in the tests).
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from ..sources.ingest import clean_households, ingest_households
 from ..sources.tables import HOUSEHOLD_COLUMNS, read_raw, read_table, table_path
 from .modelling import model_tables
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- SQL statements of the results
 
 _DOUBLES = [n for n, t in HOUSEHOLD_COLUMNS if t.simpleString() == "double"]
 _ALL = [n for n, _ in HOUSEHOLD_COLUMNS]

@@ -2,7 +2,7 @@
 
 Each job takes a session and the folder holding ``posts``, ``stopwords`` and
 ``lemma_lexicon`` and returns a DataFrame. The ``*_SQL`` constants state the same results
-in plain SQL over the raw tables, for the steps SQL can express (used as reference checks
+in plain SQL over the raw tables, for the steps SQL can express (used as independent checks
 in the tests).
 """
 
@@ -19,7 +19,7 @@ from ..session import cut_lineage, work_folder
 from ..sources.ingest import clean_posts, ingest_posts
 from ..sources.tables import read_table, table_path
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- SQL statements of the results
 
 
 def _sql_fold(x: str) -> str:

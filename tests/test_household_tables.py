@@ -1,4 +1,4 @@
-"""Household preparation, profiles and exact sampling: SQL references and hand-sized cases."""
+"""Household preparation, profiles and exact sampling: plain-SQL checks and hand-sized cases."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Post text jobs: SQL references, a brute-force tokenizer and hand-sized golden cases."""
+"""Post text jobs: plain-SQL checks, a brute-force tokenizer and hand-sized golden cases."""
 
 from __future__ import annotations
 
