@@ -19,7 +19,12 @@ def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tupl
     return (F.broadcast(df), True) if n <= max_rows else (df, False)
 
 
-def word_set(words: DataFrame, column: str, key, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+# Longest word list kept as one in-row array: membership in it is a linear scan per word,
+# so longer lists are removed with an anti join instead.
+MAX_INLINE_WORDS = 10_000
+
+
+def word_set(words: DataFrame, column: str, key, max_rows: int = MAX_INLINE_WORDS) -> DataFrame | None:
     """One row with the distinct keys of a word list as ``words`` array, or None if too large.
 
     ``key`` maps the word column to the compared form (for example accent-folded). The

@@ -171,3 +171,16 @@ def test_lda_recovers_planted_topics(spark):
     for g in range(3):
         assert len({top[f"g{g}d{d}"] for d in range(30)}) == 1
     assert len({top[f"g{g}d0"] for g in range(3)}) == 3
+
+
+def test_long_stopword_list_takes_the_join_path(spark, monkeypatch):
+    from sondeo.operators import lookup
+
+    # made-up posts for the test
+    posts = spark.createDataFrame([("p1", "ana", "La casa de la Montaña"), ("p2", "ana", None), ("p3", "ana", "")],
+                                  "id string, name string, text string")
+    stops = spark.createDataFrame([("la", "es"), ("de", "es")], "word string, lang string")
+    inline = {r.id: r.clean_text for r in topics.normalize_text(posts, stops).collect()}
+    monkeypatch.setattr(topics, "word_set", lambda w, c, k: lookup.word_set(w, c, k, max_rows=1))
+    joined = {r.id: r.clean_text for r in topics.normalize_text(posts, stops).collect()}
+    assert inline == joined == {"p1": "casa montana", "p2": None, "p3": ""}
