@@ -37,3 +37,24 @@ def test_feature_importance_laws(spark, sf0001):
 def test_batch_predict_keeps_every_row(spark, sf0001):
     out = M.household_batch_predict(spark, sf0001)
     assert out.count() == spark.read.parquet(f"{sf0001}/households_score.parquet").count()
+
+
+def test_ols_interactions_holdout_matches_numpy(spark, sf0001):
+    import numpy as np
+
+    from sondeo.operators.households import SELECTED_INTERACTIONS, TERM_NAMES_37, TERMS_37, with_terms
+    from sondeo.plans.modelling import model_tables
+    from sondeo.sources.tables import read_table
+
+    names = TERM_NAMES_37 + [n for n, _, _ in SELECTED_INTERACTIONS]
+    t = model_tables(read_table(spark, sf0001, "households"))
+    down = with_terms(t.down, TERMS_37, SELECTED_INTERACTIONS).select(*names, "log_ingtot").dropna().toPandas()
+    x = np.hstack([np.ones((len(down), 1)), down[names].to_numpy(float)])
+    beta = np.linalg.lstsq(x, down["log_ingtot"].to_numpy(float), rcond=None)[0]
+    test = with_terms(t.test, TERMS_37, SELECTED_INTERACTIONS).select(*names, "npersug", "lp", "pobre").dropna().toPandas()
+    pred = np.hstack([np.ones((len(test), 1)), test[names].to_numpy(float)]) @ beta
+    label = (np.exp(pred) / test["npersug"] <= test["lp"]).astype(int)
+    tp = int(((label == 1) & (test["pobre"] == 1)).sum())
+    fn = int(((label == 0) & (test["pobre"] == 1)).sum())
+    got = {r.sample: r for r in holdout.ols_interactions_holdout(spark, sf0001).collect()}["test"]
+    assert (got.tp, got.fn) == (tp, fn)
