@@ -180,7 +180,10 @@ class TermTables:
 
 
 def term_tables(spark: SparkSession, folder: str, lo: float = 0.05, hi: float = 0.5) -> TermTables:
-    counts = doc_term_counts(spark, folder)
+    """The document-term counts are written once (reliable checkpoint): the vocabulary, the
+    pruned counts, TF-IDF and its scaling statistics all read them, so cleaning, tokenizing
+    and the lexicon join run once per job."""
+    counts = cut_lineage(doc_term_counts(spark, folder))
     n_docs = posts(spark, folder).count()
     vocab = topics.prune_vocabulary(counts, n_docs, lo, hi)
     pruned = topics.pruned_counts(counts, vocab)
