@@ -1,7 +1,8 @@
 """Delivery jobs: the written modelling tables, the filled submission template and a model leaderboard.
 
-Every write goes to a folder under the shared checkpoint location (or a path the caller
-gives) with ``overwrite``, so a rerun replaces its own output and yields the same rows.
+Every write goes to a new folder under the shared checkpoint location (or a path the
+caller gives, which must not exist yet); nothing is overwritten, and a rerun on the same
+input writes the same rows to its own new folder.
 """
 
 from __future__ import annotations
@@ -31,12 +32,12 @@ def household_prepare_export(spark: SparkSession, folder: str, output_folder: st
     scaling statistics; return (id, sample, in_downsample, pobre, log_ingtot) per prepared household."""
     out = output_folder or work_folder(spark, "modelling_tables")
     t = tables(spark, folder)
-    t.train.write.mode("overwrite").parquet(f"{out}/train.parquet")
-    t.test.write.mode("overwrite").parquet(f"{out}/test.parquet")
-    t.down.write.mode("overwrite").parquet(f"{out}/train_downsampled.parquet")
-    factor_levels(t.split).write.mode("overwrite").parquet(f"{out}/levels.parquet")
+    t.train.write.parquet(f"{out}/train.parquet")
+    t.test.write.parquet(f"{out}/test.parquet")
+    t.down.write.parquet(f"{out}/train_downsampled.parquet")
+    factor_levels(t.split).write.parquet(f"{out}/levels.parquet")
     stats = [(c, t.stats[c][0], t.stats[c][1]) for c in SCALED_COLUMNS]
-    spark.createDataFrame(stats, "column_name string, mean double, sd double").write.mode("overwrite").parquet(
+    spark.createDataFrame(stats, "column_name string, mean double, sd double").write.parquet(
         f"{out}/scaling.parquet")
     down_ids = spark.read.parquet(f"{out}/train_downsampled.parquet").select("id", F.lit(True).alias("_d"))
     rows = spark.read.parquet(f"{out}/train.parquet").unionByName(spark.read.parquet(f"{out}/test.parquet"))
@@ -139,7 +140,7 @@ def poverty_model_leaderboard(spark: SparkSession, folder: str, output_folder: s
         "id", capita_label(F.col("prediction"), F.col("npersug"), F.col("lp")).alias("label"))))
     rows = reduce(DataFrame.unionByName, parts)
     out = output_folder or work_folder(spark, "leaderboard")
-    rows.write.mode("overwrite").partitionBy("model").parquet(f"{out}/test_predictions.parquet")
+    rows.write.partitionBy("model").parquet(f"{out}/test_predictions.parquet")
     rows = spark.read.parquet(f"{out}/test_predictions.parquet")
     conf = metrics.confusion_matrix(rows, ["model"])
     board = metrics.classification_metrics(conf, ["model"]).join(conf, "model")
@@ -148,5 +149,5 @@ def poverty_model_leaderboard(spark: SparkSession, folder: str, output_folder: s
     ranked = board.withColumn("rank", F.row_number().over(Window.orderBy(F.col("score").desc_nulls_last(), "model")).cast("int"))
     ranked = ranked.select("rank", "model", "tp", "fp", "tn", "fn", "sensitivity", "specificity", "accuracy", "score")
     best = ranked.where(F.col("rank") == 1).select("model")
-    rows.join(best, "model", "left_semi").write.mode("overwrite").parquet(f"{out}/best_predictions.parquet")
+    rows.join(best, "model", "left_semi").write.parquet(f"{out}/best_predictions.parquet")
     return ranked

@@ -93,7 +93,7 @@ def elastic_net_search(spark: SparkSession, folder: str, alphas=ALPHAS_EN, n_lam
         rows = [("(Intercept)", float(b0[0]))] + [(n, float(v)) for n, v in zip(TERM_NAMES_37, b[0])]
         refit = spark.createDataFrame(rows, "term string, estimate double").select(
             F.lit(best["alpha"]).alias("alpha"), F.lit(best["lambda"]).alias("lambda"), "term", "estimate")
-        refit.write.mode("overwrite").parquet(work_folder(spark, "elastic_net_best") + "/coefficients.parquet")
+        refit.write.parquet(work_folder(spark, "elastic_net_best") + "/coefficients.parquet")
     return out.select("alpha", "lambda", "tp", "fp", "tn", "fn", "sensitivity", "specificity", "score", "best")
 
 
@@ -232,7 +232,7 @@ def cv_tree_classifier(spark: SparkSession, folder: str, v: int = 5, complexitie
     out = _flag_first_best(table, "mean_recall", ["_g"]).drop("_g")
     best = grid[int(np.nanargmax([r[3] if r[3] is not None else -1 for r in rows]))]
     model = est.copy(maps[grid.index(best)]).fit(data)
-    model.write().overwrite().save(work_folder(spark, "cv_tree_classifier") + "/best_model")
+    model.write().save(work_folder(spark, "cv_tree_classifier") + "/best_model")
     return out
 
 
@@ -259,7 +259,7 @@ def cv_tree_regressor(spark: SparkSession, folder: str, v: int = 5, complexities
     w = Window.orderBy(F.col("mean_rmse").asc_nulls_last(), "_g")
     out = table.withColumn("best", F.row_number().over(w) == 1).drop("_g")
     best_i = int(np.nanargmin([r[3] if r[3] is not None else np.inf for r in rows]))
-    est.copy(maps[best_i]).fit(data).write().overwrite().save(work_folder(spark, "cv_tree_regressor") + "/best_model")
+    est.copy(maps[best_i]).fit(data).write().save(work_folder(spark, "cv_tree_regressor") + "/best_model")
     return out
 
 
@@ -368,7 +368,7 @@ def cv_ensemble_classifiers(spark: SparkSession, folder: str, v: int = 5, output
             p.select(F.lit(family).alias("family"), F.lit(name).alias("setting"), F.lit(f).alias("fold"), "id",
                      F.col("pobre").cast("int").alias("pobre"), "probability",
                      ((F.col("probability") > 0.5) if family == "adaboost" else (F.col("probability") >= 0.5)).cast("int").alias("label")
-                     ).write.mode("overwrite").parquet(f"{out}/oof/family={family}/setting={name}/fold={f}")
+                     ).write.parquet(f"{out}/oof/family={family}/setting={name}/fold={f}")
     oof = spark.read.parquet(f"{out}/oof")
     per_fold = oof.groupBy("family", "setting", "fold").agg(
         (F.count_if((F.col("label") == 1) & (F.col("pobre") == 1)) / F.count_if(F.col("pobre") == 1)).alias("sens"))

@@ -149,7 +149,7 @@ def word_author_association(spark: SparkSession, folder: str, output_path: str |
     """End to end: significant words with every author's share; writes the per-word model table."""
     shares = cut_lineage(_shares(spark, folder))
     out = output_path or work_folder(spark, "word_models") + "/per_word_glm.parquet"
-    words.per_word_glm(shares).write.mode("overwrite").parquet(out)
+    words.per_word_glm(shares).write.parquet(out)
     models = spark.read.parquet(out)
     return words.word_author_association(words.significant_words(models), shares)
 
@@ -264,7 +264,7 @@ def post_topics(spark: SparkSession, folder: str, output_folder: str | None = No
     """End to end topic job: writes topic-term, document-topic and vocabulary tables; returns top terms."""
     out = output_folder or work_folder(spark, "post_topics")
     f = fit_topics(spark, folder)
-    topics.topic_terms(f.model, f.index).write.mode("overwrite").parquet(f"{out}/topic_terms.parquet")
-    topics.document_topics(f.model, f.docs).write.mode("overwrite").parquet(f"{out}/document_topics.parquet")
-    f.vocabulary.write.mode("overwrite").parquet(f"{out}/vocabulary.parquet")
+    topics.topic_terms(f.model, f.index).write.parquet(f"{out}/topic_terms.parquet")
+    topics.document_topics(f.model, f.docs).write.parquet(f"{out}/document_topics.parquet")
+    f.vocabulary.write.parquet(f"{out}/vocabulary.parquet")
     return topics.top_terms_per_topic(spark.read.parquet(f"{out}/topic_terms.parquet"))

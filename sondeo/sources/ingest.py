@@ -20,11 +20,11 @@ def clean_households(raw: DataFrame) -> DataFrame:
 def ingest_households(spark: SparkSession, source_path: str, output_path: str) -> DataFrame:
     """Read households with the declared schema, clean them and write the typed table.
 
-    Writing with ``overwrite`` makes the job repeatable: a rerun gives the same rows.
-    Returns the written table read back.
+    The output path must not exist yet (nothing is ever overwritten); a rerun into a new
+    path gives the same rows. Returns the written table read back.
     """
     raw = spark.read.schema(HOUSEHOLD_SCHEMA).parquet(source_path)
-    clean_households(raw).write.mode("overwrite").parquet(output_path)
+    clean_households(raw).write.parquet(output_path)
     return spark.read.parquet(output_path)
 
 
@@ -44,5 +44,5 @@ def ingest_posts(spark: SparkSession, source_path: str, output_path: str, fmt: s
                .option("escape", '"').csv(source_path))
     else:
         raw = spark.read.schema(POST_SCHEMA).parquet(source_path)
-    clean_posts(raw).write.mode("overwrite").parquet(output_path)
+    clean_posts(raw).write.parquet(output_path)
     return spark.read.parquet(output_path)

@@ -83,7 +83,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None =
 
 def write_csv_table(df: DataFrame, path: str) -> None:
     """Write a CSV with a header, ``NA`` for missing values and quoted text."""
-    (df.write.mode("overwrite").option("header", True).option("nullValue", "NA")
+    (df.write.option("header", True).option("nullValue", "NA")
      .option("escape", '"').csv(path))
 
 

@@ -47,15 +47,18 @@ def household_score_stream(spark: SparkSession, folder: str, output_folder: str
 def word_count_stream(spark: SparkSession, posts: DataFrame, stopwords: DataFrame, output_folder: str):
     """Start updating running (name, word, n) counts; each micro-batch writes its changed counts.
 
-    Counts only grow, so the current count of a key is the largest value written for it;
-    each batch writes into its own ``batch=<id>`` folder with overwrite, so a replayed batch
-    replaces its own rows instead of adding to them.
+    Counts only grow, so the current count of a key is the largest value written for it.
+    Every attempt of a batch writes into a new ``batch=<id>/attempt=<uuid>`` folder and
+    nothing is ever overwritten: a batch replayed after a failure writes the same counts
+    again, which the maximum absorbs.
     """
+    import uuid
+
     tokens = words.post_tokens(posts.dropDuplicates(["id"]), stopwords)
     counts = tokens.groupBy("name", "word").agg(F.count(F.lit(1)).alias("n"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_folder}/updates/batch={batch_id}")
+        batch.write.parquet(f"{output_folder}/updates/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
     return (counts.writeStream.outputMode("update").foreachBatch(write_batch)
             .option("checkpointLocation", f"{output_folder}/_checkpoint")
@@ -64,7 +67,7 @@ def word_count_stream(spark: SparkSession, posts: DataFrame, stopwords: DataFram
 
 def current_word_counts(spark: SparkSession, output_folder: str) -> DataFrame:
     """The results table: latest count per (name, word)."""
-    updates = spark.read.parquet(f"{output_folder}/updates")
+    updates = spark.read.option("recursiveFileLookup", True).parquet(f"{output_folder}/updates")
     return updates.groupBy("name", "word").agg(F.max("n").cast("long").alias("n"))
 
 

@@ -18,7 +18,7 @@ def test_household_ingest_round_trip(spark, sf0001, scratch):
     doubles = [f.name for f in out.schema.fields if f.dataType.simpleString() == "double"]
     assert out.where(" OR ".join(f"isnan({c})" for c in doubles)).count() == 0
     first = sorted(map(tuple, out.collect()), key=str)
-    again = household_tables.household_ingest(spark, sf0001, os.path.join(scratch, "h.parquet"))
+    again = household_tables.household_ingest(spark, sf0001, os.path.join(scratch, "h2.parquet"))
     assert sorted(map(tuple, again.collect()), key=str) == first
 
 
