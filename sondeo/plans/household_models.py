@@ -219,7 +219,7 @@ def penalized_probit_poverty(spark: SparkSession, folder: str, alpha: float = 0.
                              cutoff: float = 0.2) -> DataFrame:
     """Elastic-net probit on the 703 interaction terms by IRLS on distributed moments; strict cutoff."""
     t = tables(spark, folder)
-    data = cut_lineage(_interaction_data(t.down))
+    data = cut_lineage(glm.sized_for_gram(_interaction_data(t.down)))
     names = pairwise_names(TERM_NAMES_37)
     fit = glm.fit_penalized_glm(data, len(names), alpha, lam, link="probit", names=names)
     from ..operators.encoding import complete_terms

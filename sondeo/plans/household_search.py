@@ -119,7 +119,7 @@ def lasso_interactions_search(spark: SparkSession, folder: str, lambdas=None) ->
     t = tables(spark, folder)
     x = pairwise_values(main_effect_array())
     names = pairwise_names(TERM_NAMES_37)
-    train = cut_lineage(complete_terms(t.down).select(x.alias("x"), F.col("log_ingtot").alias("y")))
+    train = cut_lineage(glm.sized_for_gram(complete_terms(t.down).select(x.alias("x"), F.col("log_ingtot").alias("y"))))
     m = array_moments(train, len(names), names)
     return _lasso_search(spark, m, complete_terms(t.test), None, x, lambdas or DEFAULT_LAMBDAS)
 
@@ -131,7 +131,7 @@ def probit_threshold_search(spark: SparkSession, folder: str, link: str = "probi
     t = tables(spark, folder)
     x = pairwise_values(main_effect_array())
     p = len(pairwise_names(TERM_NAMES_37))
-    data = cut_lineage(glm.glm_data(complete_terms(t.down), x))
+    data = cut_lineage(glm.sized_for_gram(glm.glm_data(complete_terms(t.down), x)))
     meta, b0s, bs = [], [], []
     for a in alphas:
         start = None
