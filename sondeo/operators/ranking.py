@@ -101,3 +101,20 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
     wide = q.groupBy(*keys).pivot("_q", list(range(len(probs)))).agg(F.first("_x"))
     wide = wide.select(*keys, *[F.col(str(i)).alias(n) for i, n in enumerate(names)])
     return totals.join(wide, keys)
+
+
+def row_ids(df: DataFrame, order: list[str], out: str = "row_id", start: int = 1) -> DataFrame:
+    """Consecutive ids start, start+1, ... following ``order`` (which should end in a unique key).
+
+    Computed like the other global ranks here: range partitions on the order, one size row
+    per partition for the offsets, and a row number inside each partition.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    local = Window.partitionBy("_part").orderBy(*order)
+    numbered = ranged.join(F.broadcast(offsets), "_part").withColumn(  # one row per partition
+        out, (F.col("_off") + F.row_number().over(local) - 1 + F.lit(start)).cast("long"))
+    return numbered.drop("_part", "_off")

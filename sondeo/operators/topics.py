@@ -224,3 +224,14 @@ def document_topics(model, docs: DataFrame) -> DataFrame:
 
 LEMMA_SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructField("position", T.IntegerType()),
                              T.StructField("word", T.StringType()), T.StructField("lemma", T.StringType())])
+
+
+def dense_matrix(weights: DataFrame, index: DataFrame, value: str = "weight") -> DataFrame:
+    """One row per document and one column per kept term (code-point order), absent cells 0.
+
+    The column list is the pruned vocabulary, which the pruning rule keeps bounded; the
+    pivot is given the list, so no extra pass discovers it.
+    """
+    terms = [r["term"] for r in index.orderBy("index").select("term").collect()]
+    wide = weights.groupBy("id").pivot("term", terms).agg(F.first(value))
+    return wide.fillna(0, subset=terms)

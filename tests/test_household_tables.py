@@ -116,3 +116,12 @@ def test_exact_quantiles_match_numpy_with_heavy_ties(spark):
         x = vals[groups == g]
         assert got[g].n == len(x)
         assert np.allclose([got[g].q1, got[g].q2, got[g].q3], np.percentile(x, [25, 50, 75]))
+
+
+def test_row_ids_are_consecutive_in_order(spark):
+    from sondeo.operators.ranking import row_ids
+
+    df = spark.createDataFrame([(f"k{i:04d}", i % 7) for i in range(500)], "k string, g int").repartition(9)
+    got = row_ids(df, ["g", "k"]).orderBy("row_id").collect()
+    assert [r.row_id for r in got] == list(range(1, 501))
+    assert [(r.g, r.k) for r in got] == sorted((r.g, r.k) for r in got)

@@ -184,3 +184,13 @@ def test_long_stopword_list_takes_the_join_path(spark, monkeypatch):
     monkeypatch.setattr(topics, "word_set", lambda w, c, k: lookup.word_set(w, c, k, max_rows=1))
     joined = {r.id: r.clean_text for r in topics.normalize_text(posts, stops).collect()}
     assert inline == joined == {"p1": "casa montana", "p2": None, "p3": ""}
+
+
+def test_dense_matrix_matches_long_form(spark):
+    rows = [("d1", "a", 3), ("d1", "c", 1), ("d2", "b", 2)]
+    weights = spark.createDataFrame(rows, "id string, term string, weight int")
+    index = spark.createDataFrame([("a", 0), ("b", 1), ("c", 2)], "term string, index int")
+    got = {r.id: (r.a, r.b, r.c) for r in topics.dense_matrix(weights, index).collect()}
+    assert got == {"d1": (3, 0, 1), "d2": (0, 2, 0)}
+    grid = {(r.id, r.term): r.weight for r in topics.doc_term_grid(weights, index).collect()}
+    assert all(grid[(d, t)] == v for d, vals in got.items() for t, v in zip("abc", vals))
