@@ -133,10 +133,14 @@ def probit_threshold_search(spark: SparkSession, folder: str, link: str = "probi
     p = len(pairwise_names(TERM_NAMES_37))
     data = cut_lineage(glm.sized_for_gram(glm.glm_data(complete_terms(t.down), x)))
     meta, b0s, bs = [], [], []
+    fitted: dict = {}  # (l1, l2) -> fit: with lambda = 0 every alpha is the same unpenalized fit
     for a in alphas:
         start = None
         for lam in sorted(lambdas, reverse=True):  # warm starts from the sparser end
-            fit = glm.fit_penalized_glm(data, p, a, lam, link=link, start=start, max_iter=10, tol=1e-4)
+            key = (round(lam * a, 12), round(lam * (1 - a), 12))
+            if key not in fitted:
+                fitted[key] = glm.fit_penalized_glm(data, p, a, lam, link=link, start=start, max_iter=10, tol=1e-4)
+            fit = fitted[key]
             start = fit
             meta.append((float(a), float(lam)))
             b0s.append(fit.intercept)
