@@ -129,3 +129,22 @@ def tuning_curve(candidates: DataFrame, parameter: str, metric: str) -> DataFram
     return candidates.groupBy(F.col(parameter).cast("double").alias("parameter_value")).agg(
         F.count(F.lit(1)).cast("long").alias("n_candidates"), F.avg(metric).alias("mean_metric"),
         F.min(metric).cast("double").alias("min_metric"), F.max(metric).cast("double").alias("max_metric"))
+
+
+def weighted_score_evaluator(label: str = "pobre", prediction: str = "prediction", weight: float = SENSITIVITY_WEIGHT):
+    """An MLlib evaluator of ``weight * sensitivity + (1 - weight) * specificity`` (larger is better),
+    usable with ``CrossValidator`` and ``TrainValidationSplit``; one aggregate per evaluation."""
+    from pyspark.ml.evaluation import Evaluator
+
+    class WeightedScoreEvaluator(Evaluator):
+        def _evaluate(self, dataset):
+            conf = confusion_matrix(dataset.withColumn("_label", F.col(prediction).cast("int")), [], label, "_label")
+            r = conf.first()
+            sens = r["tp"] / (r["tp"] + r["fn"]) if r["tp"] + r["fn"] else 0.0
+            spec = r["tn"] / (r["tn"] + r["fp"]) if r["tn"] + r["fp"] else 0.0
+            return weight * sens + (1.0 - weight) * spec
+
+        def isLargerBetter(self):
+            return True
+
+    return WeightedScoreEvaluator()

@@ -109,3 +109,9 @@ def test_confusion_counts_nulls_apart(spark):
 def test_exact_binomial_interval(spark):
     lo, hi = metrics.binomial_interval(spark, 7, 10)
     assert lo == pytest.approx(0.3475, abs=1e-4) and hi == pytest.approx(0.9333, abs=1e-4)
+
+
+def test_weighted_score_evaluator(spark):
+    rows = [(1, 1.0)] * 3 + [(1, 0.0)] + [(0, 1.0)] * 2 + [(0, 0.0)] * 4
+    df = spark.createDataFrame(rows, "pobre int, prediction double")
+    assert metrics.weighted_score_evaluator().evaluate(df) == pytest.approx(0.729167, abs=1e-6)
