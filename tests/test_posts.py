@@ -35,6 +35,20 @@ def test_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
 
 
+ODD_CHECKS = [SQL_CHECKS[i] for i in (0, 1, 2, 7)]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CHECKS, ids=[j.__name__ for j, _ in ODD_CHECKS])
+def test_matches_sql_on_odd_rows(spark, data_dir, job, sql):
+    """The small copy with NULL and empty texts, repeats, decomposed accents and odd spacing."""
+    import os
+
+    folder = os.path.normpath(os.path.join(data_dir, "odd"))
+    if not os.path.exists(folder):
+        pytest.skip("no odd-row tables next to the scale folders")
+    assert_same(job(spark, folder), folder, sql)
+
+
 def _brute_tokens(folder):
     import duckdb
 

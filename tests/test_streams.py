@@ -28,3 +28,23 @@ def test_word_counts_match_batch_and_survive_restart(spark, sf0001, scratch):
     shutil.copy(os.path.join(sf0001, "posts.parquet"), os.path.join(src, "posts_again.parquet"))
     again = streams.post_word_count_stream(spark, src, out)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_household_stream_scores_each_id_once_across_restarts(spark, sf0001, scratch):
+    from sondeo.plans.household_delivery import fit_delivery_models
+
+    src = os.path.join(scratch, "score_in")
+    os.makedirs(src)
+    shutil.copy(os.path.join(sf0001, "households_score.parquet"), os.path.join(src, "households_score.parquet"))
+    out = os.path.join(scratch, "score_out")
+    models = fit_delivery_models(spark, sf0001, classifier_trees=10, regressor_trees=10)
+    streams.score_household_stream(spark, streams.table_stream(spark, src, "households_score"), models, out).awaitTermination()
+    first = spark.read.parquet(f"{out}/scores")
+    n_ids = spark.read.parquet(f"{sf0001}/households_score.parquet").select("id").distinct().count()
+    assert first.count() == n_ids
+    batch = models.score(read_table(spark, sf0001, "households_score"))
+    assert sorted(map(tuple, first.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+    # the same households arrive again in a new file; a restarted query adds nothing
+    shutil.copy(os.path.join(sf0001, "households_score.parquet"), os.path.join(src, "households_score_again.parquet"))
+    streams.score_household_stream(spark, streams.table_stream(spark, src, "households_score"), models, out).awaitTermination()
+    assert spark.read.parquet(f"{out}/scores").count() == n_ids
