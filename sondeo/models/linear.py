@@ -255,13 +255,16 @@ def elastic_net_path(m: Moments, alpha: float, lambdas, sd_scaled_l2: bool = Tru
 
 
 def path_table(spark: SparkSession, terms: list[str], lambdas, intercepts, coefs) -> DataFrame:
-    """Long table (lambda, term, estimate) with zeros listed; size is lambdas x terms."""
-    rows = []
-    for lam, b0, b in zip(lambdas, intercepts, coefs):
-        rows.append((float(lam), INTERCEPT, float(b0)))
-        rows.extend((float(lam), t, float(v)) for t, v in zip(terms, b))
-    schema = "lambda double, term string, estimate double"
-    return spark.createDataFrame(rows, schema)
+    """Long table (lambda, term, estimate) with zeros listed; size is lambdas x terms.
+
+    One row per lambda leaves the driver (its coefficient array); the long form is built
+    on the executors.
+    """
+    names = [INTERCEPT] + list(terms)
+    rows = [(float(lam), [float(b0)] + [float(v) for v in b]) for lam, b0, b in zip(lambdas, intercepts, coefs)]
+    wide = spark.createDataFrame(rows, "lambda double, estimates array<double>")
+    cells = F.arrays_zip(F.array(*[F.lit(n) for n in names]).alias("term"), F.col("estimates").alias("estimate"))
+    return wide.select("lambda", F.inline(cells)).select("lambda", "term", "estimate")
 
 
 def interpolate_path(lambdas, intercepts, coefs, requested):
