@@ -8,7 +8,6 @@ searches fit with MLlib on cached training rows, several fits at a time.
 
 from __future__ import annotations
 
-from functools import reduce
 from multiprocessing.pool import ThreadPool
 
 import numpy as np
