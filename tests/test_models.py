@@ -115,3 +115,28 @@ def test_weighted_score_evaluator(spark):
     rows = [(1, 1.0)] * 3 + [(1, 0.0)] + [(0, 1.0)] * 2 + [(0, 0.0)] * 4
     df = spark.createDataFrame(rows, "pobre int, prediction double")
     assert metrics.weighted_score_evaluator().evaluate(df) == pytest.approx(0.729167, abs=1e-6)
+
+
+def test_lockstep_cv_matches_single_fits(spark):
+    df, cols, x, _, yb = _toy(spark, n=300)
+    folds = np.arange(len(yb)) % 3 + 1
+    rows = [(list(map(float, r)), float(t), int(f)) for r, t, f in zip(x, yb, folds)]
+    data = spark.createDataFrame(rows, "x array<double>, y double, fold int").cache()
+    fold_n, fold_sd = {}, {}
+    for f in (1, 2, 3):
+        keep = folds != f
+        fold_n[f] = int(keep.sum())
+        fold_sd[f] = x[keep].std(axis=0)
+    cands, b0, b, acc = glm.cv_logistic_lockstep(data, x.shape[1], [1, 2, 3], [0.0, 1.0], [0.02, 0.1], fold_n, fold_sd,
+                                                 max_iter=50, tol=1e-9)
+    for k, (f, a, lam) in enumerate(cands):
+        keep = folds != f
+        mean, sd = x[keep].mean(axis=0), fold_sd[f]
+        z = (x[keep] - mean) / sd
+        sub = spark.createDataFrame([(list(map(float, r)), float(t)) for r, t in zip(z, yb[keep])], "x array<double>, y double")
+        ref = glm.fit_penalized_glm(sub, x.shape[1], a, lam, link="logit", tol=1e-10, max_iter=50)
+        assert np.allclose(b[k], ref.coef / sd, atol=1e-4)
+        assert b0[k] == pytest.approx(ref.intercept - float(np.sum(ref.coef * mean / sd)), abs=1e-4)
+        held = folds == f
+        pred = (b0[k] + x[held] @ b[k]) > 0
+        assert acc[k] == pytest.approx(float(np.mean(pred == (yb[held] == 1))))
