@@ -140,3 +140,36 @@ def test_lockstep_cv_matches_single_fits(spark):
         held = folds == f
         pred = (b0[k] + x[held] @ b[k]) > 0
         assert acc[k] == pytest.approx(float(np.mean(pred == (yb[held] == 1))))
+
+
+def test_candidate_scoring_matches_numpy(spark):
+    from sondeo.models.candidates import score_candidates
+
+    rng = np.random.default_rng(11)
+    n, p = 250, 3
+    x = rng.normal(size=(n, p))
+    pobre = (rng.random(n) < 0.3).astype(int)
+    outcome = 10 + x @ np.array([0.5, -0.2, 0.1]) + rng.normal(size=n)
+    persons = rng.integers(1, 6, size=n)
+    line = np.full(n, 8000.0)
+    cols = [f"x{j}" for j in range(p)]
+    rows = [tuple(map(float, r)) + (int(a), float(b), int(c), float(d)) for r, a, b, c, d in zip(x, pobre, outcome, persons, line)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in cols) + ", pobre int, log_ingtot double, npersug int, lp double")
+    b0 = np.array([9.0, 10.0, 11.0])
+    b = rng.normal(size=(3, p))
+    got = {r.cand: r for r in score_candidates(df.repartition(5), cols, b0, b).collect()}
+    for c in range(3):
+        pred = b0[c] + x @ b[c]
+        label = np.exp(pred) / persons < line
+        assert got[c].tp == int((label & (pobre == 1)).sum())
+        assert got[c].fn == int((~label & (pobre == 1)).sum())
+        assert got[c].sse == pytest.approx(float(((pred - outcome) ** 2).sum()))
+    cuts = [0.3, 0.5]
+    probs = score_candidates(df, cols, b0 - 10, b, outcome=None, rule="probability", cutoffs=cuts, link="logit").collect()
+    by = {r.cand: r for r in probs}
+    for c in range(3):
+        pr = 1 / (1 + np.exp(-(b0[c] - 10 + x @ b[c])))
+        for k, cut in enumerate(cuts):
+            label = pr > cut
+            assert by[c * len(cuts) + k].tp == int((label & (pobre == 1)).sum())
+            assert by[c * len(cuts) + k].fp == int((label & (pobre == 0)).sum())
