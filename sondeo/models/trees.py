@@ -117,8 +117,9 @@ def _walk(node, names: list[str], path: list[str], out: list):
         split = node.split()
         feature = names[split.featureIndex()]
         threshold = split.threshold()
-        _walk(node.leftChild(), names, path + [f"{feature} <= {threshold:.6g}"], out)
-        _walk(node.rightChild(), names, path + [f"{feature} > {threshold:.6g}"], out)
+        # full round-trip precision, so a rule selects exactly the rows of its leaf
+        _walk(node.leftChild(), names, path + [f"{feature} <= {threshold!r}"], out)
+        _walk(node.rightChild(), names, path + [f"{feature} > {threshold!r}"], out)
     else:
         out.append((" and ".join(path) if path else "(all rows)", float(node.prediction())))
 

@@ -58,3 +58,18 @@ def test_ols_interactions_holdout_matches_numpy(spark, sf0001):
     fn = int(((label == 0) & (test["pobre"] == 1)).sum())
     got = {r.sample: r for r in holdout.ols_interactions_holdout(spark, sf0001).collect()}["test"]
     assert (got.tp, got.fn) == (tp, fn)
+
+
+def test_leaf_rules_select_exactly_their_rows(spark, sf0001):
+    from sondeo.models import trees
+
+    t = M.tables(spark, sf0001)
+    design, down, _, _ = M.tree_inputs(t)
+    train = down.withColumn("pobre", F.col("pobre").cast("double"))
+    model = trees.tree_classifier(trees.TreeParams(min_n=6), trees.gini_of(down, "pobre")).fit(train)
+    wide = t.down.select(*design.columns(), design.complete().alias("_ok")).where("_ok")
+    counts = {r.leaf: r.n_rows for r in trees.tree_segments(model, design.names, train).collect()}
+    for leaf, rule, _ in trees.leaf_rules(model, design.names):
+        expected = counts[leaf]
+        selected = wide.where(rule).count() if rule != "(all rows)" else wide.count()
+        assert selected == expected, rule
