@@ -173,3 +173,26 @@ def test_candidate_scoring_matches_numpy(spark):
             label = pr > cut
             assert by[c * len(cuts) + k].tp == int((label & (pobre == 1)).sum())
             assert by[c * len(cuts) + k].fp == int((label & (pobre == 0)).sum())
+
+
+def test_adaboost_recovers_an_interval_that_one_stump_cannot(spark):
+    from pyspark.ml.linalg import Vectors, VectorUDT
+    from pyspark.sql import types as T
+
+    from sondeo.models.trees import fit_adaboost
+
+    rng = np.random.default_rng(2)
+    xs = rng.uniform(-3, 3, size=600)
+    ys = ((xs > -1) & (xs < 1)).astype(float)
+    schema = T.StructType([T.StructField("features", VectorUDT()), T.StructField("pobre", T.DoubleType())])
+    df = spark.createDataFrame([(Vectors.dense([float(v)]), float(y)) for v, y in zip(xs, ys)], schema)
+    one = fit_adaboost(df, rounds=1, depth=1)
+    many = fit_adaboost(df, rounds=10, depth=1)
+
+    def accuracy(model):
+        s = model.score(df).withColumn("lab", (F.col("score") > 0.5).cast("double"))
+        return s.agg(F.avg((F.col("lab") == F.col("pobre")).cast("double"))).first()[0]
+
+    assert accuracy(one) < 0.8
+    assert accuracy(many) > 0.95
+    assert all(a > 0 for a in many.alphas)
