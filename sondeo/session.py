@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -52,14 +53,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
-    """A new folder under the checkpoint root for tables one run writes."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    path = f"{root}/sondeo/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The path of a new folder under the checkpoint root for tables one run writes.
+
+    The path keeps the root's scheme, so every writer resolves it to the same shared
+    storage; Spark creates the folder when it writes there.
+    """
+    return f"{checkpoint_root(spark)}/sondeo/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df):
@@ -74,22 +73,16 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers that run Arrow batch functions.
 
-    Deployments that install the package on every node (or pass it with ``--py-files``)
-    need nothing. Otherwise a zip of the package is written once per application into the
-    shared work folder and added with ``addPyFile``, which distributes it to executors.
+    A zip of the package is staged next to the driver once per application and handed to
+    ``addPyFile``; Spark's own file server sends it to every executor, so the location of
+    the checkpoint folder does not matter.
     """
-    import zipfile
-
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
-    root = checkpoint_root(spark)
-    if "://" in root and not root.startswith("file:"):
-        _SHIPPED.add(sc.applicationId)
-        return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     base = os.path.dirname(pkg_dir)
-    target = os.path.join(work_folder(spark, "package"), "sondeo.zip")
+    target = os.path.join(tempfile.mkdtemp(prefix="sondeo-package-"), "sondeo.zip")
     with zipfile.ZipFile(target, "w") as z:
         for folder, _, files in os.walk(pkg_dir):
             for f in files:
