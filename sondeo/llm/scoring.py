@@ -25,15 +25,15 @@ from .languages import fold
 from .stores import read_table, stored
 from .words import text_slices, words_of
 
-OWN_CLASSES = 32
-END_CLASSES = 64
+OWN_CLASSES = 24
+END_CLASSES = 40
 CLASSES = OWN_CLASSES + END_CLASSES
 ENDINGS = 1 << 10
 ROWS = 1 << 14
 FEATURES = 5
 SHARED_WORDS = 1_000_000
 END = np.uint64(0x0E0D0E0D0E0D0E0D)
-_STEP = 4096
+_STEP = 8192
 
 
 @dataclass
@@ -88,9 +88,9 @@ def gradient_steps(weights: np.ndarray, speed: np.ndarray, features: np.ndarray,
         own, gold = features[lo:lo + _STEP], classes[lo:lo + _STEP]
         off = -np.exp(log_softmax(summed_rows(weights, own)))
         off[np.arange(len(gold)), gold] += 1
-        for column in own.T:
+        for column in own.T.astype(np.uint16):  # short keys sort fastest
             order = np.argsort(column, kind="stable")
-            heads = np.flatnonzero(np.concatenate([[True], np.diff(column[order]) > 0]))
+            heads = np.flatnonzero(np.concatenate([[True], column[order][1:] != column[order][:-1]]))
             rows = column[order[heads]]
             step = np.add.reduceat(off[order], heads, axis=0)
             speed[rows] += step * step
