@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 from .languages import fold
-from .stores import read_table, stored
+from .stores import added, read_table, stored
 from .words import text_slices, words_of
 
 OWN_CLASSES = 24
@@ -194,17 +194,13 @@ def trained_weights(training: DataFrame, table, rounds: int = 3, rate: float = 0
 
         updates = training.where(part == number).select("text").mapInArrow(learn, "seen long, moved binary")
         pairs = updates.rdd.map(lambda r: (r["seen"], np.frombuffer(r["moved"], np.float32)))
-        seen, moved = pairs.treeAggregate((0, np.float32(0)), _add, _add, depth=3)
+        seen, moved = pairs.treeAggregate((0, np.float32(0)), added, added, depth=3)
         if seen:
             weights = weights + (moved / np.float32(seen)).reshape(weights.shape)
         start.unpersist()
     return weights
 
 
-def _add(a: tuple, b: tuple) -> tuple:
-    return a[0] + b[0], a[1] + b[1]
-
-
 def scored(documents: DataFrame, held_out: Column, shared_words: int = SHARED_WORDS) -> DataFrame:
     """Learn from the rows that are not ``held_out`` and score the whole text of every row.
 

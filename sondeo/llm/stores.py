@@ -20,3 +20,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def added(a: tuple, b: tuple) -> tuple:
+    """Element-wise sums of two pairs, for adding up the workers' arrays in a tree."""
+    return a[0] + b[0], a[1] + b[1]
