@@ -131,6 +131,42 @@ def family_links(nodes: np.ndarray, sets: list[np.ndarray], right: int, percent:
     return np.concatenate(out_a), np.concatenate(out_b)
 
 
+def with_family(rows: DataFrame, families: DataFrame, node: str, name: str) -> DataFrame:
+    """Add the family of column ``node`` as ``name``; what is in no family is its own."""
+    side = checked_broadcast(families.select(F.col("node").alias(node), F.col("family").alias(name)))[0]
+    return rows.join(side, node, "left").withColumn(name, F.coalesce(name, node))
+
+
+def between_families(met: DataFrame, percent: int, rounds: int = 3) -> DataFrame:
+    """The index entries through which sets of different families can still link.
+
+    A list within one family has none. A set with fewer entries left than its smallest possible
+    partner needs has none either, which in turn frees lists.
+    """
+    for _ in range(rounds):
+        mixed = met.groupBy("token").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low < high")
+        met = stored(met.join(checked_broadcast(stored(mixed.select("token"), "mixed_lists"))[0], "token"), "mixed_meetings")
+        enough = met.groupBy("node", "n").count().where(F.col("count") >= 1 + F.floor(F.col("n") * percent / 1600))
+        met = met.join(checked_broadcast(stored(enough.select("node"), "mixed_sets"))[0], "node")
+    return stored(met, "mixed_meetings")
+
+
+def meetings_across(met: DataFrame, percent: int) -> DataFrame:
+    """(x, y, n) for every index list where sets x and y of different families meet and may link; n is x's size, the smaller one.
+
+    Lists are cut into blocks by size. A set meets only its own block and the next, and only at
+    positions after which enough common shingles can follow.
+    """
+    met = met.withColumn("block", F.floor(F.log("n") / F.lit(float(np.log(100 / percent)))).cast("int"))
+    a, b = met.alias("a"), met.withColumn("block", F.explode(F.array(F.col("block"), F.col("block") - 1))).alias("b")
+    needed = F.ceil((F.col("a.n") + F.col("b.n")) * percent / (100 + percent) - 1e-9)
+    fits = ((F.col("a.family") != F.col("b.family")) & (F.struct("a.n", "a.node") < F.struct("b.n", "b.node"))
+            & (F.col("b.n") * percent <= F.col("a.n") * 100)
+            & (F.least("a.at", "b.at") + F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) >= needed))
+    return (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.block") == F.col("b.block")) & fits)
+            .select(F.col("a.node").alias("x"), F.col("b.node").alias("y"), F.col("a.n").alias("n")))
+
+
 def document_groups(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """One row for each row of ``documents``: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -164,23 +200,22 @@ def document_groups(documents: DataFrame, k: int = 5, percent: int = 80) -> Data
                    .where("leader < last").select("token", "leader"), "shingle_lists")
     met = stored(entries.join(checked_broadcast(lists)[0], "token").distinct(), "shingle_meetings")
 
-    # A set follows the leader that it meets most, if it meets it often enough to be similar.
+    # Sets that meet the same leader often enough to be similar are one family.
     votes = met.groupBy("node", "n", "leader").count().where(F.col("count") >= 1 + F.floor(F.col("n") / 16))
-    choice = votes.groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
-    families = stored(components(choice.select(F.col("node").alias("a"), F.col("leader").alias("b")))
+    families = stored(components(votes.select(F.col("node").alias("a"), F.col("leader").alias("b")))
                       .select("node", F.col("component").alias("family")), "families")
-    placed = met.join(checked_broadcast(families)[0], "node", "left").withColumn("family", F.coalesce("family", "node"))
-    mixed = placed.groupBy("token").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low < high").select("token")
-    across = stored(placed.join(checked_broadcast(stored(mixed, "mixed_lists"))[0], "token")
-                    .withColumn("block", F.floor(F.log("n") / F.lit(float(np.log(100 / percent)))).cast("int")), "mixed_meetings")
-    a, b = across.alias("a"), across.withColumn("block", F.explode(F.array(F.col("block"), F.col("block") - 1))).alias("b")
-    needed = F.ceil((F.col("a.n") + F.col("b.n")) * percent / (100 + percent) - 1e-9)
-    fits = ((F.col("a.family") != F.col("b.family")) & (F.struct("a.n", "a.node") < F.struct("b.n", "b.node"))
-            & (F.col("b.n") * percent <= F.col("a.n") * 100)
-            & (F.least("a.at", "b.at") + F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) >= needed))
-    pairs = (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.block") == F.col("b.block")) & fits)
-             .groupBy(F.col("a.node").alias("x"), F.col("b.node").alias("y"), F.col("a.n").alias("n")).count()
-             .where(F.col("count") >= 1 + F.floor(F.col("n") / 16)))
+    placed = stored(with_family(with_family(met, families, "node", "family"), families, "leader", "led_by"), "placed_meetings")
+    # A set may meet many members of a family, but each leader rarely: it joins the family all the same.
+    votes = placed.where("family <> led_by").groupBy("node", "n", "family", "led_by").count()
+    joined = components(votes.where(F.col("count") >= 1 + F.floor(F.col("n") * percent / 1600))
+                        .select(F.col("family").alias("a"), F.col("led_by").alias("b")))
+    joined = stored(joined.select("node", F.col("component").alias("family")), "joined_families")
+    placed = with_family(placed.withColumnRenamed("family", "was"), joined, "was", "family").drop("was", "led_by")
+    families = stored(placed.select("node", "family").distinct(), "families")
+    together = stored(families.groupBy("family").count().where("count > 1").select("family"), "families")
+    families = families.join(checked_broadcast(together)[0], "family", "left_semi")
+    pairs = (meetings_across(between_families(placed, percent), percent)
+             .groupBy("x", "y", "n").count().where(F.col("count") >= 1 + F.floor(F.col("n") / 16)))
     pair = F.explode(F.array("x", "y")).alias("node")
     compared = stored(families.select("family", "node").unionByName(pairs.select(F.xxhash64("x", "y").alias("family"), pair)), "compared_sets")
 
