@@ -158,8 +158,14 @@ def word_table(counts: DataFrame, shared_words: int = SHARED_WORDS) -> tuple[Wor
         if held + words > shared_words:
             break
         least, held = n, held + words
-    table = counts.where(F.col("n") >= least).select("word", "n").toPandas()
-    words, n = table["word"].to_numpy(np.int64).view(np.uint64), table["n"].to_numpy(np.int64)
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:  # whole columns as bytes, so that the driver never holds a row object for each word
+            yield pa.record_batch([pa.array([c.to_numpy().tobytes()], pa.binary()) for c in batch.columns], ["words", "counts"])
+
+    table = counts.where(F.col("n") >= least).select("word", "n").mapInArrow(packed, "words binary, counts binary").collect()
+    words = np.frombuffer(b"".join(r["words"] for r in table), np.uint64)
+    n = np.frombuffer(b"".join(r["counts"] for r in table), np.int64)
     order = np.argsort(words)
     words, n = words[order], n[order]
     own = np.sort(words[np.lexsort((words, -n))[:OWN_CLASSES]])
