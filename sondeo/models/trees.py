@@ -13,7 +13,7 @@ from math import log
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
+from ..session import cut_lineage, work_folder
 
 
 @dataclass
@@ -27,8 +27,10 @@ class TreeParams:
     def spark_params(self, root_impurity: float) -> dict:
         """MLlib has no post-pruning: complexity becomes a minimum gain relative to the root impurity,
         and the size needed to split a node becomes a minimum size of each child (a third of it)."""
+        if self.depth > 30:
+            raise ValueError(f"depth {self.depth}: MLlib grows trees of at most 30 levels")
         return {
-            "maxDepth": int(min(self.depth, 30)),
+            "maxDepth": int(self.depth),
             "minInstancesPerNode": max(1, int(round(self.min_n / 3))),
             "minInfoGain": float(self.cost_complexity * root_impurity),
         }
@@ -58,13 +60,44 @@ def tree_regressor(params: TreeParams, root_impurity: float, label: str = "log_i
                                  **params.spark_params(root_impurity))
 
 
+def leaf_predictions(model) -> DataFrame:
+    """One row with ``_leaves``: for every tree of a forest, its leaves' predictions from left to right.
+
+    They come from the saved node table, whose ids follow the trees from left to right.
+    """
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.active()
+    path = work_folder(spark, "forest")
+    model.write().save(path)
+    nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").where("leftChild < 0")
+    trees = nodes.groupBy("treeID").agg(F.array_sort(F.collect_list(F.struct("id", "prediction"))).alias("leaves"))
+    return trees.agg(F.array_sort(F.collect_list(F.struct("treeID", F.col("leaves.prediction").alias("p")))).alias("_t")).select(
+        F.col("_t.p").alias("_leaves"))
+
+
+def tree_means(model, df: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """Add columns with the mean prediction of a forest's first trees: {column name: number of trees}.
+
+    One pass finds every tree's leaf for a row; the leaf table is as large as the model.
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    found = model.copy()
+    for name in ("predictionCol", "rawPredictionCol", "probabilityCol"):
+        if found.hasParam(name):
+            found.set(found.getParam(name), "")
+    found.set(found.leafCol, "_leaf")
+    rows = found.transform(df).withColumn("_leaf", vector_to_array("_leaf")).crossJoin(F.broadcast(leaf_predictions(model)))
+    own = F.zip_with("_leaves", "_leaf", lambda leaves, at: F.element_at(leaves, at.cast("int") + 1))
+    rows = rows.withColumn("_leaf", own).drop("_leaves")
+    mean = lambda n: F.aggregate(F.slice("_leaf", 1, n), F.lit(0.0), lambda total, v: total + v) / F.lit(float(n))
+    return rows.withColumns({name: mean(n) for name, n in sizes.items()}).drop("_leaf")
+
+
 def vote_share(model, df: DataFrame, out: str = "probability") -> DataFrame:
     """Share of a forest's trees that predict class 1 (each tree votes with its leaf's class)."""
-    scored = df.withColumn("_votes", F.lit(0.0))
-    for tree in model.trees:
-        tree = tree.copy().setPredictionCol("_tp").setRawPredictionCol("").setProbabilityCol("")
-        scored = tree.transform(scored).withColumn("_votes", F.col("_votes") + F.col("_tp")).drop("_tp")
-    return scored.withColumn(out, F.col("_votes") / F.lit(float(len(model.trees)))).drop("_votes")
+    return tree_means(model, df, {out: model.getNumTrees})
 
 
 @dataclass

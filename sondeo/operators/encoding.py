@@ -101,11 +101,13 @@ def complete_terms(df: DataFrame, terms=TERMS_37) -> DataFrame:
 
 def interaction_terms(df: DataFrame, terms=TERMS_37, key: str = "id") -> DataFrame:
     """Sparse long table of the main effects and all pairwise products (703 terms for 37)."""
-    names = pairwise_names([t for t, _, _ in terms])
-    rows = complete_terms(df, terms)
-    zipped = F.arrays_zip(F.array(*[F.lit(n) for n in names]).alias("term"), pairwise_values(main_effect_array(terms)).alias("value"))
-    return (rows.select(key, F.inline(zipped)).where(F.col("value") != 0)
-            .select(key, "term", "value"))
+    every = F.array(*[F.struct(F.lit(t).alias("term"), term_column(src, lvl).alias("value")) for t, src, lvl in terms])
+    # Only non-zero terms have non-zero products; a household has few of them.
+    rows = complete_terms(df, terms).select(key, F.filter(every, lambda t: t["value"] != 0).alias("own"))
+    products = F.flatten(F.transform("own", lambda a, i: F.transform(
+        F.slice("own", i + 2, F.size("own")),
+        lambda b: F.struct(F.concat(a["term"], F.lit(":"), b["term"]).alias("term"), (a["value"] * b["value"]).alias("value")))))
+    return rows.select(key, F.inline(F.concat("own", products))).where(F.col("value") != 0)
 
 
 def selected_interaction_terms(df: DataFrame, pairs, terms=TERMS_37, key: str = "id") -> DataFrame:

@@ -69,17 +69,16 @@ def regression_metrics(scored: DataFrame, group_cols: list[str], truth: str = "l
                        prediction: str = "prediction") -> DataFrame:
     """n, R squared (1 - SSE/SST, NULL when SST = 0) and RMSE per group, NULL pairs left out.
 
-    SST is formed from sums and sums of squares, so one aggregate pass suffices.
+    SST is the population variance times n, which is exactly 0 for a constant outcome.
     """
     y, p = F.col(truth), F.col(prediction)
     valid = scored.where(y.isNotNull() & p.isNotNull() & ~F.isnan(y) & ~F.isnan(p))
     agg = valid.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum((y - p) * (y - p)).alias("_sse"),
-        F.sum(y).alias("_sy"),
-        F.sum(y * y).alias("_syy"),
+        (F.var_pop(y) * F.count(F.lit(1))).alias("_sst"),
     )
-    sst = F.col("_syy") - F.col("_sy") * F.col("_sy") / F.col("n")
+    sst = F.col("_sst")
     return agg.select(
         *group_cols,
         F.col("n").cast("long").alias("n"),

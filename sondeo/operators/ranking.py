@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 
 def top_k_with_ties(df: DataFrame, column: str, k: int, largest: bool = True) -> DataFrame:
     """Rows whose value is among the k largest (or smallest), all ties at the k-th value kept.
@@ -43,7 +45,8 @@ def holm_adjust(df: DataFrame, p_col: str, tiebreak: list[str], out: str = "p_ad
     if m == 0:
         return missing
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = valid.repartitionByRange(parts, p_col, *tiebreak).withColumn("_part", F.spark_partition_id())
+    # Written once: every later branch must see the same range bounds.
+    ranged = cut_lineage(valid.repartitionByRange(parts, p_col, *tiebreak).withColumn("_part", F.spark_partition_id()))
     local = Window.partitionBy("_part").orderBy(p_col, *tiebreak)
     ranked = ranged.withColumn("_rn", F.row_number().over(local))
     sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
@@ -76,8 +79,6 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
     # over several range partitions; the result is checkpointed, so it is computed once.
     valid = valid.withColumn("_t", F.monotonically_increasing_id())
     ranged = valid.repartitionByRange(parts, *keys, "_v", "_t").withColumn("_part", F.spark_partition_id())
-    from ..session import cut_lineage
-
     ranged = cut_lineage(ranged)
     sizes = ranged.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -110,7 +111,8 @@ def row_ids(df: DataFrame, order: list[str], out: str = "row_id", start: int = 1
     per partition for the offsets, and a row number inside each partition.
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
+    # Written once: sizes and numbers must come from the same range bounds.
+    ranged = cut_lineage(df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

@@ -25,7 +25,7 @@ from ..operators.encoding import interaction_vectors, pairwise_names, pairwise_v
 from ..operators.households import RATIO_COLUMNS, SELECTED_INTERACTIONS, TERM_NAMES_37, TERMS_37, with_terms
 from ..operators.scaling import apply_standardizer
 from ..session import cut_lineage
-from ..sources.tables import read_table
+from ..sources.tables import nan_to_null, read_table
 from .modelling import ModelTables, model_tables
 
 DEFAULT_LAMBDAS = [round(i * 0.001, 3) for i in range(5001)]  # 0 to 5 by 0.001
@@ -46,10 +46,13 @@ def _linear_names(interactions: bool = False) -> list[str]:
 # ----------------------------------------------------------------------------- least squares
 
 
-def ols_income_fit(spark: SparkSession, folder: str, interactions: bool = False) -> DataFrame:
-    """Coefficient table of least squares of log income on the 37 terms (optionally 13 products)."""
+def ols_income_fit(spark: SparkSession, folder: str, interactions: bool = False, terms: list[str] | None = None) -> DataFrame:
+    """Coefficient table of least squares of log income on the 37 terms (optionally 13 products), or on ``terms`` among them."""
     t = tables(spark, folder)
-    fit = fit_ols(_linear(t.down, interactions), _linear_names(interactions), "log_ingtot")
+    names = _linear_names(interactions)
+    if unknown := set(terms or ()) - set(names):
+        raise ValueError(f"unknown terms: {sorted(unknown)}")
+    fit = fit_ols(_linear(t.down, interactions), list(terms or names), "log_ingtot")
     return coefficient_table(spark, fit)
 
 
@@ -168,10 +171,13 @@ def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def logit_poverty_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """(id, pobre, probability, label) of the maximum-likelihood logit on the downsampled train rows."""
+    """(id, pobre, probability, label) of the maximum-likelihood logit on the downsampled train rows.
+
+    A household that lacks a predictor keeps its row, without probability and label.
+    """
     t = tables(spark, folder)
     model, data = _logit_fit(t)
-    p = model.transform(data)
+    p = t.down.select("id", "pobre").join(model.transform(data).select("id", "probability"), "id", "left")
     return p.select("id", "pobre", "probability", prob_label(F.col("probability"), 0.5, inclusive=True).alias("label"))
 
 
@@ -344,7 +350,9 @@ def gradient_boosting_poverty(spark: SparkSession, folder: str, rounds: int = 50
 
 
 def feature_importance(spark: SparkSession, folder: str, model: str = "forest") -> DataFrame:
-    """Importance of the predictors of a fitted forest ('forest'), boosted ('boosting') or linear ('ols') model."""
+    """Importance of the predictors of a fitted 'tree', 'forest', 'boosting' or linear ('ols') model."""
+    if model not in ("tree", "forest", "boosting", "ols"):
+        raise ValueError(f"unknown model: {model}")
     t = tables(spark, folder)
     if model == "ols":
         fit = fit_ols(_linear(t.down), TERM_NAMES_37, "log_ingtot")
@@ -356,6 +364,9 @@ def feature_importance(spark: SparkSession, folder: str, model: str = "forest")
 
         fitted = GBTClassifier(labelCol="pobre", featuresCol="features", maxIter=50, maxDepth=3, seed=2023).fit(
             down.withColumn("pobre", F.col("pobre").cast("double")))
+    elif model == "tree":
+        fitted = trees.tree_classifier(trees.TreeParams(), trees.gini_of(down, "pobre")).fit(
+            down.withColumn("pobre", F.col("pobre").cast("double")))
     else:
         fitted = fit_forest_classifier(down)
     return trees.importance_table(spark, design.names, fitted.featureImportances.toArray())
@@ -365,14 +376,23 @@ def feature_importance(spark: SparkSession, folder: str, model: str = "forest")
 
 
 def prepare_for_scoring(df: DataFrame, stats: dict) -> DataFrame:
-    """Score rows prepared like training rows: ratios filled with 0, training scaling applied."""
+    """Score rows prepared like training rows: NaN is missing, ratios filled with 0, training scaling applied."""
+    df = nan_to_null(df)
     filled = df.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in RATIO_COLUMNS})
     return apply_standardizer(filled, stats)
 
 
-def household_batch_predict(spark: SparkSession, folder: str) -> DataFrame:
-    """(id, prediction): OLS-predicted log income for every household of households_score."""
+def household_batch_predict(spark: SparkSession, folder: str, model: str = "income") -> DataFrame:
+    """(id, prediction) for every household of households_score: log income by least squares
+    (``model="income"``) or the probability of being poor by the logit model (``"poverty"``)."""
+    if model not in ("income", "poverty"):
+        raise ValueError(f"unknown model: {model}")
     t = tables(spark, folder)
+    if model == "poverty":
+        logit, _ = _logit_fit(t)
+        score = prepare_for_scoring(read_table(spark, folder, "households_score"), t.stats)
+        p = logit.transform(LINEAR_DESIGN.with_features(score, ["id"]))
+        return score.select("id").join(p.select("id", F.col("probability").alias("prediction")), "id", "left")
     fit = fit_ols(_linear(t.down), TERM_NAMES_37, "log_ingtot")
     score = prepare_for_scoring(read_table(spark, folder, "households_score"), t.stats)
     return _linear(score).select("id", fit.prediction().alias("prediction"))

@@ -48,7 +48,8 @@ def _with_rates(scores: DataFrame) -> DataFrame:
     sst = F.col("syy") - F.col("sy") * F.col("sy") / F.col("n")
     return scores.withColumns({
         "sensitivity": sens, "specificity": spec, "score": metrics.weighted_score(sens, spec),
-        "r2": F.when(sst > 0, F.lit(1.0) - F.col("sse") / sst), "rmse": F.sqrt(F.col("sse") / F.col("n")),
+        "r2": F.when(sst > 1e-12 * F.col("syy"),  # below that, only rounding is left
+                      F.lit(1.0) - F.col("sse") / sst), "rmse": F.sqrt(F.col("sse") / F.col("n")),
     })
 
 
@@ -272,6 +273,25 @@ def _forest_grid_table(spark, rows, schema, cutoff: float = 0.78) -> DataFrame:
     return _flag_first_best(table, "score", ["_g"]).drop("_g")
 
 
+def _forest_rows(est, data: DataFrame, test: DataFrame, mtrys, depths, fractions, tree_counts, label) -> list[tuple]:
+    """Grid rows of a forest search: one forest of the largest size per other setting.
+
+    The first trees of a forest are themselves a forest of that size, so the smaller sizes are
+    read off the same fit. ``label`` turns the trees' mean prediction into a class.
+    """
+    grid = [(m, d, fr) for m in mtrys for d in depths for fr in fractions]
+    maps = [{est.featureSubsetStrategy: str(m), est.maxDepth: d, est.subsamplingRate: fr, est.numTrees: max(tree_counts)}
+            for m, d, fr in grid]
+
+    def evaluate(model):
+        scored = cut_lineage(trees.tree_means(model, test, {f"_mean_{n}": n for n in tree_counts}))
+        return {n: _holdout_rates(scored.withColumn("label", label(F.col(f"_mean_{n}")))) for n in tree_counts}
+
+    res = fit_in_parallel(est, data, maps, evaluate, threads=4)
+    return [(n, m, d, float(fr), res[i][n]["score"], res[i][n]["sensitivity"], res[i][n]["specificity"])
+            for i, (m, d, fr) in enumerate(grid) for n in tree_counts]
+
+
 def _holdout_rates(scored: DataFrame) -> dict:
     r = scored.agg(F.count_if((F.col("label") == 1) & (F.col("pobre") == 1)).alias("tp"),
                    F.count_if((F.col("label") == 1) & (F.col("pobre") == 0)).alias("fp"),
@@ -293,18 +313,9 @@ def forest_classifier_search(spark: SparkSession, folder: str, mtrys=(3, 4), dep
     _, down, _, test = tree_inputs(t)
     down = cut_lineage(down.withColumn("pobre", F.col("pobre").cast("double")))
     test = cut_lineage(test)
-    grid = [(m, d, fr, n) for m in mtrys for d in depths for fr in fractions for n in tree_counts]
     est = _forest_classifier(seed=seed)
-    maps = [{est.featureSubsetStrategy: str(m), est.maxDepth: d, est.subsamplingRate: fr, est.numTrees: n}
-            for m, d, fr, n in grid]
-
-    def evaluate(model):
-        voted = trees.vote_share(model, test).withColumn("label", probability_label(F.col("probability"), 0.5, True))
-        return _holdout_rates(voted)
-
-    res = fit_in_parallel(est, down, maps, evaluate, threads=4)
-    rows = [(n, m, d, float(fr), res[i]["score"], res[i]["sensitivity"], res[i]["specificity"])
-            for i, (m, d, fr, n) in enumerate(grid)]
+    rows = _forest_rows(est, down, test, mtrys, depths, fractions, tree_counts,
+                        lambda share: probability_label(share, 0.5, True))
     out = _forest_grid_table(spark, rows, "num_trees int, mtry int, max_depth int, sample_fraction double, "
                                           "score double, sensitivity double, specificity double")
     return out.select("num_trees", "mtry", "max_depth", "sample_fraction", "score", "sensitivity", "specificity",
@@ -320,18 +331,9 @@ def forest_regressor_search(spark: SparkSession, folder: str, mtrys=(1, 2), dept
     _, _, train, test = tree_inputs(t)
     train = cut_lineage(train)
     test = cut_lineage(test)
-    grid = [(m, d, fr, n) for m in mtrys for d in depths for fr in fractions for n in tree_counts]
     est = _forest_regressor(seed=seed)
-    maps = [{est.featureSubsetStrategy: str(m), est.maxDepth: d, est.subsamplingRate: fr, est.numTrees: n}
-            for m, d, fr, n in grid]
-
-    def evaluate(model):
-        p = model.transform(test).withColumn("label", capita_label(F.col("prediction"), F.col("npersug"), F.col("lp")))
-        return _holdout_rates(p)
-
-    res = fit_in_parallel(est, train, maps, evaluate, threads=4)
-    rows = [(n, m, d, float(fr), res[i]["score"], res[i]["sensitivity"], res[i]["specificity"])
-            for i, (m, d, fr, n) in enumerate(grid)]
+    rows = _forest_rows(est, train, test, mtrys, depths, fractions, tree_counts,
+                        lambda mean: capita_label(mean, F.col("npersug"), F.col("lp")))
     out = _forest_grid_table(spark, rows, "num_trees int, mtry int, max_depth int, sample_fraction double, "
                                           "score double, sensitivity double, specificity double")
     return out.select("num_trees", "mtry", "max_depth", "sample_fraction", "score", "sensitivity", "specificity",
