@@ -27,7 +27,8 @@ from .groups import components, local_roots
 from .stores import added, read_table, stored
 from .words import shingle_sets
 
-SKETCH_BITS = 21
+SKETCH_BITS = 20
+SENT_LISTS = 500_000  # more index lists than this are joined by a shuffle
 TILE_SETS = 1024
 TILE_SHINGLES = 1 << 19
 
@@ -54,8 +55,8 @@ def frequency_levels(documents: DataFrame, k: int) -> np.ndarray:
                 np.add.at(total, (np.concatenate(held) & np.uint64(size - 1)).astype(np.int64), 1)
         yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], ["counts"])
 
-    parts = documents.select("text").mapInArrow(count, "counts binary").rdd.map(lambda r: (1, np.frombuffer(r["counts"], np.int32).astype(np.int64)))
-    _, total = parts.treeAggregate((0, np.int64(0)), added, added, depth=3)
+    parts = documents.select("text").mapInArrow(count, "counts binary").rdd.map(lambda r: (1, np.frombuffer(r["counts"], np.int32)))
+    _, total = parts.treeAggregate((0, np.int32(0)), added, added, depth=3)
     total = np.broadcast_to(total, size)
     edges = np.unique(np.quantile(total, np.linspace(0, 1, 257)[1:-1]))
     return np.searchsorted(edges, total, "left").astype(np.uint8)
@@ -198,7 +199,7 @@ def document_groups(documents: DataFrame, k: int = 5, percent: int = 80) -> Data
     entries = rows.where("node is not null").select("node", F.col("n_shingles").alias("n"), F.posexplode("head").alias("at", "token"))
     lists = stored(entries.groupBy("token").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
                    .where("leader < last").select("token", "leader"), "shingle_lists")
-    met = stored(entries.join(checked_broadcast(lists)[0], "token").distinct(), "shingle_meetings")
+    met = stored(entries.join(checked_broadcast(lists, SENT_LISTS)[0], "token").distinct(), "shingle_meetings")
 
     # Sets that meet the same leader often enough to be similar are one family.
     votes = met.groupBy("node", "n", "leader").count().where(F.col("count") >= 1 + F.floor(F.col("n") / 16))
