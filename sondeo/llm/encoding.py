@@ -111,7 +111,7 @@ class Encoder:
 
     def rows(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Each text's token ids as unsigned 32-bit integers; a missing text counts as empty."""
-        for lo, hi, raw, at in text_slices(texts):
+        for lo, hi, raw, at in text_slices(texts, 2 << 20):
             data = raw.tobytes()
             if self.by_word and b"<|" not in data:
                 ids, first = self._by_word(raw, at)

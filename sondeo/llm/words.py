@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _random = np.random.default_rng(20240229)
@@ -55,7 +55,7 @@ _tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    size = 1 << max(20, int(n).bit_length())
+    size = 1 << max(20, int(n - 1).bit_length())
     if size not in _tables:
         _tables.clear()
         _tables[size] = _powers(_POWER, size), _powers(_INVERSE, size)
