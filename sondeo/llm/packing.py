@@ -11,7 +11,6 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from ..session import ship_package
 from .encoding import default_tokenizer, encoder
 from .stores import read_table, stored
 
-GROUP_PIECES = 8192
+GROUP_PIECES = 4096
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -119,12 +118,13 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_pieces: int = GROUP_PIEC
     key = F.xxhash64("doc_id", "piece", "ids_crc32", F.monotonically_increasing_id())
     schema = pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
 
-    def place(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    def place(key: tuple, rows: pa.Table) -> pa.Table:
         sequence, offset = best_two_fit(rows["length"].to_numpy(), capacity)
-        return rows.drop(columns="packing_group").assign(sequence_id=(key[0] << 32) + sequence, offset=offset)
+        rows = rows.drop_columns(["packing_group"])
+        return rows.append_column("sequence_id", pa.array((key[0].as_py() << 32) + sequence)).append_column("offset", pa.array(offset))
 
     return (pieces.withColumn("packing_group", F.pmod(key, F.lit(groups)))
-            .groupBy("packing_group").applyInPandas(place, schema))
+            .groupBy("packing_group").applyInArrow(place, schema))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
