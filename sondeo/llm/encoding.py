@@ -17,7 +17,7 @@ import pyarrow as pa
 
 from .words import text_slices, words_of
 
-WORDS_KEPT = 500_000
+WORDS_KEPT = 1_000_000
 _LATIN_WORD = re.compile("[a-zß-öø-ÿ]+")
 # A byte-level vocabulary writes printable bytes as themselves and the rest as 256, 257, ...
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
