@@ -28,13 +28,14 @@ _BYTE_LETTER |= {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if
 class Encoder:
     """``rows(texts)`` gives each text's token ids, exactly as the tokenizer file defines them.
 
-    Words seen lately are kept, up to ``WORDS_KEPT``; then the memory starts afresh.
+    Words seen lately are kept, up to ``words_kept``; then the memory starts afresh.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, words_kept: int | None = None):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.words_kept = words_kept or WORDS_KEPT
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as f:
             config = json.load(f)
@@ -95,7 +96,7 @@ class Encoder:
     def _by_word(self, raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         words = words_of(raw, at)
         unique, place, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-        if len(self.entry) + len(unique) > WORDS_KEPT:
+        if len(self.entry) + len(unique) > self.words_kept:
             self._forget()
         keys = unique.tolist()
         new = [i for i, k in enumerate(keys) if k not in self.entry]
@@ -126,9 +127,9 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, words_kept: int | None = None) -> Encoder:
     """The encoder of a tokenizer file, loaded once per worker."""
-    return Encoder(path)
+    return Encoder(path, words_kept)
 
 
 def default_tokenizer(name: str = "word_bpe_49k.json") -> str:

@@ -20,6 +20,7 @@ from .encoding import default_tokenizer, encoder
 from .stores import read_table, stored
 
 GROUP_PIECES = 4096
+WORDS_KEPT = 250_000  # packing shares a worker's memory with the stages before it
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -36,17 +37,24 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = 2048, end
     end = np.array([end_id], "<u4")
     names = [c.split()[0] for c in PIECES.split(", ")] + ["ids"] * with_ids
 
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+
+    def written(rows: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*rows)) or [()] * len(names)
+        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names)
+
     def cut(batches):
         for batch in batches:
             out = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder(tokenizer).rows(batch.column(1))):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder(tokenizer, WORDS_KEPT).rows(batch.column(1))):
                 ids = np.concatenate([ids, end])
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     own = ids[start:start + capacity].tobytes()
                     out.append((doc_id, piece, start, len(own) // 4, zlib.crc32(own), own)[:len(names)])
-            columns = list(zip(*out)) or [()] * len(names)
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names)
+                if len(out) >= 500:
+                    yield written(out)
+                    out = []
+            yield written(out)
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES + ", ids binary" * with_ids)
 
