@@ -6,6 +6,7 @@ as a-z. Words and shingles are represented by 64-bit hashes that are equal on ev
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -62,6 +63,14 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _tables[size]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, since Spark keeps its Python workers between stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def text_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Rows ``lo:hi`` with their joined bytes and offsets; a slice passes ``limit`` only for one long row."""
     if isinstance(texts, pa.ChunkedArray):
@@ -78,6 +87,8 @@ def text_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int
         hi = max(lo + 1, int(np.searchsorted(at, at[lo] + limit, "right")) - 1)
         yield lo, hi, raw[at[lo]:at[hi]], at[lo:hi + 1] - at[lo]
         lo = hi
+    if len(raw) > limit:
+        release_memory()
 
 
 def words_of(raw: np.ndarray, at: np.ndarray) -> Words:
