@@ -28,14 +28,16 @@ _BYTE_LETTER |= {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if
 class Encoder:
     """``rows(texts)`` gives each text's token ids, exactly as the tokenizer file defines them.
 
-    Words seen lately are kept, up to ``words_kept``; then the memory starts afresh.
+    Words seen lately are kept, up to ``words_kept``; then the memory starts afresh. About
+    ``slice_bytes`` of text are worked on at a time, at some 60 times that in memory.
     """
 
-    def __init__(self, path: str, words_kept: int | None = None):
+    def __init__(self, path: str, words_kept: int | None = None, slice_bytes: int = 2 << 20):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.words_kept = words_kept or WORDS_KEPT
+        self.slice_bytes = slice_bytes
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as f:
             config = json.load(f)
@@ -112,7 +114,7 @@ class Encoder:
 
     def rows(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Each text's token ids as unsigned 32-bit integers; a missing text counts as empty."""
-        for lo, hi, raw, at in text_slices(texts, 2 << 20):
+        for lo, hi, raw, at in text_slices(texts, self.slice_bytes):
             data = raw.tobytes()
             if self.by_word and b"<|" not in data:
                 ids, first = self._by_word(raw, at)
@@ -127,9 +129,9 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str, words_kept: int | None = None) -> Encoder:
+def encoder(path: str, words_kept: int | None = None, slice_bytes: int = 2 << 20) -> Encoder:
     """The encoder of a tokenizer file, loaded once per worker."""
-    return Encoder(path, words_kept)
+    return Encoder(path, words_kept, slice_bytes)
 
 
 def default_tokenizer(name: str = "word_bpe_49k.json") -> str:

@@ -21,6 +21,7 @@ from .stores import read_table, stored
 
 GROUP_PIECES = 4096
 WORDS_KEPT = 250_000  # packing shares a worker's memory with the stages before it
+SLICE_BYTES = 1 << 19
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -46,7 +47,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = 2048, end
     def cut(batches):
         for batch in batches:
             out = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder(tokenizer, WORDS_KEPT).rows(batch.column(1))):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder(tokenizer, WORDS_KEPT, SLICE_BYTES).rows(batch.column(1))):
                 ids = np.concatenate([ids, end])
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     own = ids[start:start + capacity].tobytes()
