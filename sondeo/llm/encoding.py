@@ -48,9 +48,10 @@ class Encoder:
                         and "[\\p{L}]+" in splits[0]["pattern"].get("Regex", "")
                         and splits[1].get("type") == "ByteLevel" and not splits[1].get("add_prefix_space"))
         self.four_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop the words kept."""
         self.entry: dict[int, int] = {}
         self.begin = np.zeros(1 << 16, np.int64)
         self.length = np.zeros(1 << 16, np.int64)
@@ -98,10 +99,11 @@ class Encoder:
     def _by_word(self, raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         words = words_of(raw, at)
         unique, place, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-        if len(self.entry) + len(unique) > self.words_kept:
-            self._forget()
         keys = unique.tolist()
         new = [i for i, k in enumerate(keys) if k not in self.entry]
+        if self.entry and len(self.entry) + len(new) > self.words_kept:
+            self.forget()
+            new = list(range(len(keys)))
         if new:
             data, where = raw.tobytes(), place[new]
             spans = zip(words.start[where].tolist(), words.end[where].tolist())

@@ -13,17 +13,16 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ship_package
 from .stores import read_table
-from .words import text_slices
+from .words import row_slices, text_slices
 
 RUNS = 1 << 13
-_BATCH = 512
+_BATCH = 128
 _FOLD = np.full(256, 32, np.uint32)
 _FOLD[97:123] = _FOLD[65:91] = np.arange(97, 123)
 _FOLD[128:] = np.arange(128, 256)
@@ -108,19 +107,18 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     ship_package(documents.sparkSession)
 
-    def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for text in texts:
-            array = pa.array(text, pa.string())
-            blocks = [model.scores(x) for x in presence(array)]
+    def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for text in row_slices(texts):
+            blocks = [model.scores(x) for x in presence(text)]
             scores = np.concatenate(blocks) if blocks else np.zeros((0, len(model.languages)))
-            letters = np.fromiter((t is not None and any(map(str.isalpha, t)) for t in text), bool, len(text))
+            letters = np.fromiter((t is not None and any(map(str.isalpha, t)) for t in text.to_pylist()), bool, len(text))
             known = letters & bool(model.languages)
             best = scores.argmax(1) if model.languages else np.zeros(len(text), np.int64)
-            names = np.array([*model.languages, "und"], object)[np.where(known, best, len(model.languages))]
+            names = pa.array([*model.languages, "und"]).take(pa.array(np.where(known, best, len(model.languages))))
             top = np.clip(scores.max(1, initial=0), 0, 1)
-            yield pd.DataFrame({"lang_pred": names, "score": np.where(known, top, 0.0).astype(float)})
+            yield pa.StructArray.from_arrays([names, pa.array(np.where(known, top, 0.0).astype(float))], ["lang_pred", "score"])
 
-    guess = F.pandas_udf(predict, "lang_pred string, score double")
+    guess = F.arrow_udf(predict, "lang_pred string, score double")
     rows = documents.drop("lang_pred", "score").withColumn("_guess", guess("text"))
     return rows.select("*", "_guess.lang_pred", "_guess.score").drop("_guess")
 

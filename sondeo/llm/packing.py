@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..session import ship_package
 from .encoding import default_tokenizer, encoder
 from .stores import read_table, stored
+from .words import release_memory
 
 GROUP_PIECES = 4096
 WORDS_KEPT = 250_000  # packing shares a worker's memory with the stages before it
@@ -45,9 +46,10 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = 2048, end
         return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     def cut(batches):
+        words = encoder(tokenizer, WORDS_KEPT, SLICE_BYTES)
         for batch in batches:
             out = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder(tokenizer, WORDS_KEPT, SLICE_BYTES).rows(batch.column(1))):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), words.rows(batch.column(1))):
                 ids = np.concatenate([ids, end])
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     own = ids[start:start + capacity].tobytes()
@@ -56,6 +58,8 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = 2048, end
                     yield written(out)
                     out = []
             yield written(out)
+        words.forget()  # the worker lives on for other work
+        release_memory()
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES + ", ids binary" * with_ids)
 

@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from ..session import ship_package
 from .pii_examples import EXAMPLES
 from .stores import read_table
-from .words import text_slices, words_of
+from .words import row_slices, text_slices, words_of
 
 KINDS = ("email", "ip", "card", "phone")
 LABELS = ("other", *KINDS)
@@ -296,10 +295,10 @@ def masked(documents: DataFrame, model: Crf | None = None) -> DataFrame:
     ship_package(documents.sparkSession)
     model = model or default_model()
 
-    def mask(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for text in texts:
+    def mask(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for text in row_slices(texts):
             out = []
-            for own, (_, spans) in zip(text, found_spans(model, pa.array(text, pa.string()))):
+            for own, (_, spans) in zip(text.to_pylist(), found_spans(model, text)):
                 # Base spans of two kinds may overlap: the one that begins first covers the other.
                 done, parts = 0, []
                 for kind, begin, end in sorted(spans, key=lambda s: (s[1], -s[2])):
@@ -307,9 +306,9 @@ def masked(documents: DataFrame, model: Crf | None = None) -> DataFrame:
                         parts += [own[done:begin], f"<{kind}>"]
                     done = max(done, end)
                 out.append("".join([*parts, own[done:]]) if spans else own)
-            yield pd.Series(out, dtype=object)
+            yield pa.array(out, pa.string())
 
-    return documents.withColumn("text", F.pandas_udf(mask, "string")("text"))
+    return documents.withColumn("text", F.arrow_udf(mask, "string")("text"))
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,6 +91,12 @@ def text_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int
         release_memory()
 
 
+def row_slices(columns: Iterator[pa.Array], rows: int = 500) -> Iterator[pa.Array]:
+    """The same rows in short arrays, so that only a few texts at a time have copies."""
+    for column in columns:
+        yield from (column.slice(lo, rows) for lo in range(0, len(column), rows))
+
+
 def words_of(raw: np.ndarray, at: np.ndarray) -> Words:
     """Word hashes of the rows whose bytes are ``raw[at[i]:at[i + 1]]``."""
     if not len(raw):

@@ -40,3 +40,11 @@ def test_memory_is_bounded(monkeypatch):
     e = encoding.Encoder(PATHS[0])
     for text in ("one two three four five", "one two six", "seven one"):
         assert next(e.rows(pa.array([text]))).tolist() == direct(e, text)
+
+
+def test_known_words_stay_when_nothing_is_new():
+    e = encoding.Encoder(PATHS[0], words_kept=4)
+    list(e.rows(pa.array(["one two three"])))
+    kept = dict(e.entry)
+    list(e.rows(pa.array(["three two one"])))
+    assert e.entry == kept
