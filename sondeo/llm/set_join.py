@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.lookup import checked_broadcast
@@ -168,6 +168,28 @@ def meetings_across(met: DataFrame, percent: int) -> DataFrame:
             .select(F.col("a.node").alias("x"), F.col("b.node").alias("y"), F.col("a.n").alias("n")))
 
 
+def tile_count() -> Column:
+    """Into how many tiles a group of sets is cut, by their number and their sizes ``n``."""
+    return F.greatest(F.ceil(F.count("*") / TILE_SETS), F.ceil(F.sum("n") / TILE_SHINGLES)).cast("int")
+
+
+def gathered(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(family, node): the sets to compare so that every pair (x, y) of ``pairs`` is.
+
+    Pairs that hang together become one family where that sends fewer copies of sets than the
+    single pairs would; a long thin chain stays in pairs.
+    """
+    pairs = stored(pairs.select("x", "y"), "pairs_across")
+    placed = stored(components(pairs.select(F.col("x").alias("a"), F.col("y").alias("b"))), "joined_pairs")
+    sent = placed.join(sizes, "node").groupBy("component").agg((F.count("*") * tile_count()).alias("sent"))
+    pairs = pairs.join(placed.withColumnRenamed("node", "x"), "x")
+    close = (pairs.groupBy("component").count().join(sent, "component").where("sent <= 2 * count").select("component"))
+    close = checked_broadcast(stored(close, "close_pairs"))[0]
+    single = pairs.join(close, "component", "left_anti")
+    return (placed.join(close, "component", "left_semi").select(F.xxhash64("component", F.lit("pairs")).alias("family"), "node")
+            .unionByName(single.select(F.xxhash64("x", "y").alias("family"), F.explode(F.array("x", "y")).alias("node"))))
+
+
 def document_groups(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """One row for each row of ``documents``: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -217,13 +239,11 @@ def document_groups(documents: DataFrame, k: int = 5, percent: int = 80) -> Data
     families = families.join(checked_broadcast(together)[0], "family", "left_semi")
     pairs = (meetings_across(between_families(placed, percent), percent)
              .groupBy("x", "y", "n").count().where(F.col("count") >= 1 + F.floor(F.col("n") / 16)))
-    pair = F.explode(F.array("x", "y")).alias("node")
-    compared = stored(families.select("family", "node").unionByName(pairs.select(F.xxhash64("x", "y").alias("family"), pair)), "compared_sets")
-
     first_ids = stored(rows.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n")), "set_ids")
+    compared = stored(families.select("family", "node").unionByName(gathered(pairs, first_ids)), "compared_sets")
     members = compared.join(first_ids, "node")
-    tiles = members.groupBy("family").agg(F.greatest(F.ceil(F.count("*") / TILE_SETS), F.ceil(F.sum("n") / TILE_SHINGLES)).cast("int").alias("tiles"))
+    tiles = members.groupBy("family").agg(tile_count().alias("tiles"))
     wanted = stored(members.select("node", "first_id").distinct(), "wanted_sets")
     ids = checked_broadcast(wanted.select("first_id").distinct())[0]
 
