@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import erfc, sqrt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -123,6 +125,31 @@ def confusion_report(confusion: DataFrame, keys: list[str], weight: float = SENS
     return spark.createDataFrame(out, schema)
 
 
+def guessing_tests(confusion: DataFrame, keys: list[str]) -> DataFrame:
+    """Confusion counts per group with tests of the labels against guessing.
+
+    ``accuracy_p_value`` is the exact chance to be right as often by always naming the more
+    frequent class, ``mcnemar_p_value`` tests whether both kinds of mistake are equally
+    frequent. The input has one row per group; its few counts go through the JVM's beta distribution.
+    """
+    beta = confusion.sparkSession.sparkContext._jvm.org.apache.commons.math3.distribution.BetaDistribution
+    out = []
+    for r in confusion.select(*keys, "tp", "fp", "tn", "fn").collect():
+        tp, fp, tn, fn = r["tp"], r["fp"], r["tn"], r["fn"]
+        n, right = tp + fp + tn + fn, tp + tn
+        differing = None if fp + fn == 0 else 1.0 if fp == fn else erfc(sqrt((abs(fp - fn) - 1) ** 2 / (fp + fn) / 2))
+        if n == 0:
+            out.append(tuple(r) + (None,) * 7)
+            continue
+        guess = max(tp + fn, fp + tn) / n
+        by_chance = 1.0 if right == 0 or guess == 1 else beta(float(right), float(n - right + 1)).cumulativeProbability(guess)
+        out.append(tuple(r) + (right / n, guess, by_chance, differing, (tp + fn) / n, tp / n, (tp + fp) / n))
+    return confusion.sparkSession.createDataFrame(
+        out, ", ".join(f"{k} string" for k in keys) + ", tp long, fp long, tn long, fn long, accuracy double, "
+        "no_information_rate double, accuracy_p_value double, mcnemar_p_value double, prevalence double, "
+        "detection_rate double, detection_prevalence double")
+
+
 def tuning_curve(candidates: DataFrame, parameter: str, metric: str) -> DataFrame:
     """One row per parameter value: candidates, and mean, minimum and maximum of the metric (NULLs ignored)."""
     return candidates.groupBy(F.col(parameter).cast("double").alias("parameter_value")).agg(

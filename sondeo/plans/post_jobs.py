@@ -124,13 +124,14 @@ def post_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_words(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    return words.top_words(post_tokens(spark, folder), k)
+    return words.top_words(post_tokens(spark, folder).select("word", F.lit(1).alias("n")), k)
 
 
 def _shares(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Posts are tokenized once; their counts give the top words, the authors' totals and the shares."""
     p = posts(spark, folder)
-    tokens = words.post_tokens(p, stopwords(spark, folder))
-    return words.word_author_shares(tokens, words.top_words(tokens, k), p)
+    counts = cut_lineage(words.author_word_counts(words.post_tokens(p, stopwords(spark, folder))))
+    return words.word_author_shares(counts, words.top_words(counts, k), p)
 
 
 def word_author_shares(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
@@ -141,6 +142,11 @@ def per_word_glm(spark: SparkSession, folder: str) -> DataFrame:
     return words.per_word_glm(_shares(spark, folder))
 
 
+def word_author_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Which frequent words gain or lose weight the more often their author posts?"""
+    return words.activity_models(_shares(spark, folder), author_post_counts(spark, folder))
+
+
 def significant_words(spark: SparkSession, folder: str, k: int = 12) -> DataFrame:
     return words.significant_words(cut_lineage(words.per_word_glm(_shares(spark, folder))), k)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .tables import HOUSEHOLD_SCHEMA, POST_SCHEMA, nan_to_null
+from .tables import HOUSEHOLD_SCHEMA, POST_SCHEMA, SCORE_SCHEMA, nan_to_null, read_csv_table
 
 
 def clean_households(raw: DataFrame) -> DataFrame:
@@ -28,6 +28,16 @@ def ingest_households(spark: SparkSession, source_path: str, output_path: str) -
     return spark.read.parquet(output_path)
 
 
+def ingest_score_csv(spark: SparkSession, source_path: str, output_path: str) -> DataFrame:
+    """Read the households to score from CSV, clean them like the labelled ones and write the typed table.
+
+    Text may hold line breaks, so one task reads a whole file: deliver a large table in many files.
+    """
+    raw = read_csv_table(spark, source_path, SCORE_SCHEMA, multiline_text=True)
+    clean_households(raw).write.parquet(output_path)
+    return spark.read.schema(SCORE_SCHEMA).parquet(output_path)
+
+
 def clean_posts(raw: DataFrame) -> DataFrame:
     """One row per post id; text is kept exactly as delivered (no trim, case or Unicode change)."""
     return raw.dropDuplicates(["id"])

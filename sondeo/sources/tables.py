@@ -72,19 +72,26 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None =
                    multiline_text: bool = False) -> DataFrame:
     """Read a CSV with a header; ``NA`` is missing and quoted text may span lines.
 
-    With a schema the types are declared; without one they are inferred, which costs
-    an extra pass and should stay out of production jobs.
+    With a schema the types are declared and the header says which column is which, in any
+    order; a value of another type is an error. Without one the types are inferred, which
+    costs an extra pass and should stay out of production jobs.
     """
     reader = (spark.read.option("header", True).option("nullValue", "NA")
               .option("escape", '"').option("multiLine", multiline_text))
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
+    if schema is None:
+        return reader.option("inferSchema", True).csv(path)
+    names = reader.csv(path).columns
+    if sorted(names) != sorted(schema.names):
+        raise ValueError(f"columns differ from the schema: {sorted(set(names) ^ set(schema.names))}")
+    declared = T.StructType([schema[n] for n in names])
+    reader = reader.option("enforceSchema", False).option("mode", "FAILFAST")
+    return reader.schema(declared).csv(path).select(*schema.names)
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:
-    """Write a CSV with a header, ``NA`` for missing values and quoted text."""
-    (df.write.option("header", True).option("nullValue", "NA")
-     .option("escape", '"').csv(path))
+    """Write a CSV with a header, ``NA`` for missing values and quoted text, blanks at its edges included."""
+    (df.write.option("header", True).option("nullValue", "NA").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
