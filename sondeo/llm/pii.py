@@ -229,10 +229,12 @@ def default_model() -> Crf:
 
 # --- spans ----------------------------------------------------------------------------------
 
-_EDGES = b".,;:!?\"'<>[]{}"
-# What a span found by shape must hold to count, after outer marks are cut off.
-_WHOLE = {"email": re.compile(r"[\w.%+-]+@[\w-]+(\.[\w-]+)*"), "ip": re.compile(r"\d{1,3}(\.\d{1,3}){3}"),
-          "card": re.compile(r"\d{4}([ -]?\d{4}){3}([ -]?\d{1,3})?"), "phone": re.compile(r"\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}|\+\d[ \d().-]{6,20}\d")}
+# What the model's label must hold to count; a run of labelled words may hold several.
+_ITEM = {kind: re.compile(pattern) for kind, pattern in {
+    "email": r"(?<![\w.%+-])\.*+([\w%+-][\w.%+-]*+@[\w-]+(?:\.[\w-]+)*)",
+    "ip": r"(?<!\d)(?<!\d\.)(\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)",
+    "card": r"(?<!\d)(?<!\d-)(\d{4}(?:[ -]?\d{4}){3}(?:[ -]?\d{1,3}(?![ .-]?\d))?)(?!-?\d)",
+    "phone": r"(?<!\d)(?<!\d[.-])((?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3}\)?)[ .-]\d{3}[ .-]\d{4}|\+\d[ \d().-]{6,20}\d)(?![.-]?\d)"}.items()}
 
 
 def found_spans(model: Crf, texts: pa.Array):
@@ -247,20 +249,24 @@ def found_spans(model: Crf, texts: pa.Array):
         data = raw.tobytes()
         for a, b in zip(heads, [*heads[1:], len(marked)]):
             begin, end = int(words.start[marked[a]]), int(words.end[marked[b - 1]])
-            piece = data[begin:end]
-            begin += len(piece) - len(piece.lstrip(_EDGES))
-            piece = piece.strip(_EDGES).decode()
             kind = LABELS[labels[marked[a]]]
-            if _WHOLE[kind].fullmatch(piece):
-                extra.setdefault(int(row[a]), []).append((kind, begin, piece))
+            if items := [m.span(1) for m in _ITEM[kind].finditer(data[begin:end].decode())]:
+                extra.setdefault(int(row[a]), []).append((kind, begin, items))
         for i in range(hi - lo):
             own = data[at[i]:at[i + 1]]
             base = base_spans(own.decode())
             spans = list(base)
-            for kind, begin, piece in extra.get(i, ()):
-                begin = len(own[:begin - at[i]].decode())
-                if not any(begin < b and begin + len(piece) > a for _, a, b in spans):
-                    spans.append((kind, begin, begin + len(piece)))
+            # Both lists go by place, so one walk over them finds what overlaps, however many there are.
+            fixed, passed, covered = sorted((a, b) for _, a, b in base), 0, 0
+            place, seen = 0, int(at[i])
+            for kind, start, items in extra.get(i, ()):
+                place, seen = place + len(data[seen:start].decode()), start
+                for begin, end in ((place + a, place + b) for a, b in items):
+                    while passed < len(fixed) and fixed[passed][0] < end:
+                        covered = max(covered, fixed[passed][1])
+                        passed += 1
+                    if covered <= begin:
+                        spans.append((kind, begin, end))
             yield base, spans
 
 
