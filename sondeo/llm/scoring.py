@@ -4,9 +4,13 @@ A text's probability is the product over its words and one end mark of
 P(class | words before) * P(word | class). Frequent words are classes of their own, others
 share a class by their last letters. The first factor is a softmax over hashed features: the
 word before, its ending, the endings of the two words before that (skips) and the pair of the
-last two endings. Workers update the weights by gradient steps on their own documents, and
-after each round the updates are averaged. The second factor follows from word counts over
-all training documents; counts of frequent words go to every task, the others are joined.
+last two endings. The second factor is a softmax over hashed features too, taken as a chain of
+two-way choices: the words of a class are the leaves of a tree, and at each node the word
+before, the word before that (skip) and the pair of both shift the odds that the word counts
+give. So any two words of a class can be told apart by their context. Workers update the
+weights by gradient steps on their own documents, and after each round the updates are
+averaged. Both weight tables double whenever the training tokens grow fourfold. Frequent words
+go to every task; the others share one leaf of their class, divided by their joined counts.
 """
 
 from __future__ import annotations
@@ -31,9 +35,11 @@ CLASSES = OWN_CLASSES + END_CLASSES
 ENDINGS = 1 << 10
 ROWS = 1 << 14
 FEATURES = 5
+WORD_FEATURES = 3
 SHARED_WORDS = 1_000_000
 END = np.uint64(0x0E0D0E0D0E0D0E0D)
 _STEP = 8192
+_ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
 @dataclass
@@ -54,20 +60,31 @@ def tokens_of(raw: np.ndarray, at: np.ndarray) -> Tokens:
     return Tokens(np.insert(words.hashes, place, END), np.insert(code, place, 0).astype(np.int64), words.first + np.arange(len(at)))
 
 
-def features_of(t: Tokens) -> np.ndarray:
+def table_rows(tokens: int) -> int:
+    """Rows of the weight table for so many training tokens."""
+    return ROWS << max(0, round(np.log2(max(1, tokens)) / 2 - 11))
+
+
+def back(t: Tokens, values: np.ndarray, k: int) -> np.ndarray:
+    """One more than the value ``k`` tokens before, 0 where the text has none."""
+    index = np.arange(len(values)) - np.repeat(t.first[:-1], np.diff(t.first))
+    out = np.zeros_like(values)
+    out[k:] = values[:-k] + values.dtype.type(1)
+    return np.where(index >= k, out, values.dtype.type(0))
+
+
+def features_of(t: Tokens, rows: int = ROWS) -> np.ndarray:
     """Rows of the weight table for every token's history; a text's start is a history of its own."""
-    n = len(t.hashes)
-    index = np.arange(n) - np.repeat(t.first[:-1], np.diff(t.first))
+    word = back(t, (t.hashes >> np.uint64(20)).astype(np.int64) % (rows // 4), 1) % (rows // 4)
+    one, two, three = (back(t, t.endings, k) % ENDINGS for k in (1, 2, 3))
+    pair = (one * 7919 + two * 104729) % (rows // 2)
+    return np.stack([word, rows // 4 + one, rows // 4 + ENDINGS + two, rows // 4 + 2 * ENDINGS + three, rows // 2 + pair], 1)
 
-    def back(values: np.ndarray, k: int) -> np.ndarray:
-        out = np.zeros(n, np.int64)
-        out[k:] = values[:-k] + 1
-        return np.where(index >= k, out, 0)
 
-    word = back((t.hashes >> np.uint64(20)).astype(np.int64) % (ROWS // 4), 1) % (ROWS // 4)
-    one, two, three = (back(t.endings, k) % ENDINGS for k in (1, 2, 3))
-    pair = (one * 7919 + two * 104729) % (ROWS // 2)
-    return np.stack([word, ROWS // 4 + one, ROWS // 4 + ENDINGS + two, ROWS // 4 + 2 * ENDINGS + three, ROWS // 2 + pair], 1)
+def word_histories(t: Tokens) -> np.ndarray:
+    """A hash for each of the word before every token, the word before that, and both."""
+    one, two = back(t, t.hashes, 1), back(t, t.hashes, 2)
+    return np.stack([one * _ODD[0], two * _ODD[1], (one ^ (two * _ODD[0] >> np.uint64(7))) * _ODD[2]], 1)
 
 
 def log_softmax(score: np.ndarray) -> np.ndarray:
@@ -88,7 +105,7 @@ def gradient_steps(weights: np.ndarray, speed: np.ndarray, features: np.ndarray,
         own, gold = features[lo:lo + _STEP], classes[lo:lo + _STEP]
         off = -np.exp(log_softmax(summed_rows(weights, own)))
         off[np.arange(len(gold)), gold] += 1
-        for column in own.T.astype(np.uint16):  # short keys sort fastest
+        for column in own.T.astype(np.uint16 if len(weights) <= 1 << 16 else np.uint32):  # short keys sort fastest
             order = np.argsort(column, kind="stable")
             heads = np.flatnonzero(np.concatenate([[True], column[order][1:] != column[order][:-1]]))
             rows = column[order[heads]]
@@ -97,6 +114,80 @@ def gradient_steps(weights: np.ndarray, speed: np.ndarray, features: np.ndarray,
             weights[rows] += rate * step / np.sqrt(speed[rows])
 
 
+@dataclass
+class WordTree:
+    """A tree over the words of each class; class c starts at node c.
+
+    A token at a node goes to ``child``, or to the node after it if its leaf is ``split`` or
+    later; ``odds`` is the log of the odds for the latter by word counts. Ends have no child.
+    """
+
+    child: np.ndarray
+    split: np.ndarray
+    odds: np.ndarray
+
+    @classmethod
+    def of(cls, sizes: np.ndarray, first: np.ndarray) -> WordTree:
+        """Halve the leaves ``first[c]:first[c + 1]`` of each class by ``sizes`` until they stand alone."""
+        total = np.concatenate([[0.0], np.cumsum(sizes)])
+        lo, hi, nodes, levels = first[:-1], first[1:], 0, []
+        while len(lo):
+            nodes += len(lo)
+            inner = np.flatnonzero(hi - lo > 1)
+            child, split, odds = np.full(len(lo), -1, np.int32), np.zeros(len(lo), np.int32), np.zeros(len(lo), np.float32)
+            lo, hi = lo[inner], hi[inner]
+            middle = np.clip(np.searchsorted(total, (total[lo] + total[hi]) / 2), lo + 1, hi - 1)
+            child[inner], split[inner] = nodes + 2 * np.arange(len(inner)), middle
+            odds[inner] = np.log((total[hi] - total[middle]) / (total[middle] - total[lo]))
+            levels.append((child, split, odds))
+            lo, hi = np.stack([lo, middle], 1).ravel(), np.stack([middle, hi], 1).ravel()
+        return cls(*(np.concatenate(x) for x in zip(*levels)))
+
+    def choices(self, classes: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(token, node, whether it goes to the later half) of every choice on the way to the tokens' leaves."""
+        token, node, out = np.arange(len(classes)), classes, []
+        while len(token):
+            inner = self.child[node] >= 0
+            token, node = token[inner], node[inner]
+            later = leaves[token] >= self.split[node]
+            out.append((token, node, later))
+            node = self.child[node] + later
+        return tuple(np.concatenate(x) for x in zip(*out)) if out else (token, node, token > 0)
+
+
+def choice_cells(histories: np.ndarray, token: np.ndarray, node: np.ndarray, size: int) -> np.ndarray:
+    """Places in a table of ``size`` weights, a power of two, for each choice and feature."""
+    key = histories[token] + (node.astype(np.uint64) * _ODD[1])[:, None]
+    key = (key ^ (key >> np.uint64(32))) * _ODD[0]
+    return (key >> np.uint64(65 - int(size).bit_length())).astype(np.int64)
+
+
+def choice_steps(weights: np.ndarray, speed: np.ndarray, slope: np.ndarray, tree: WordTree, histories: np.ndarray,
+                 classes: np.ndarray, leaves: np.ndarray, rate: float) -> None:
+    """Adaptive steps up the likelihood of the words within their classes; ``slope`` is all zeros before and after."""
+    for lo in range(0, len(classes), _STEP):
+        token, node, later = tree.choices(classes[lo:lo + _STEP], leaves[lo:lo + _STEP])
+        cells = choice_cells(histories[lo:lo + _STEP], token, node, len(weights))
+        off = later - 1 / (1 + np.exp(-(tree.odds[node] + weights[cells].sum(1))))
+        np.add.at(slope, cells.ravel(), np.repeat(off.astype(np.float32), WORD_FEATURES))
+        step = slope[cells]  # equal for equal cells, so that each cell is written one value
+        slope[cells] = 0
+        fast = speed[cells] + step * step
+        speed[cells] = fast
+        weights[cells] += np.float32(rate) * step / np.sqrt(fast)
+
+
+def choice_logs(weights: np.ndarray, tree: WordTree, histories: np.ndarray, classes: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+    """Log probability of each token's leaf within its class."""
+    out = []
+    for lo in range(0, len(classes), _STEP):
+        own = classes[lo:lo + _STEP]
+        token, node, later = tree.choices(own, leaves[lo:lo + _STEP])
+        score = tree.odds[node] + weights[choice_cells(histories[lo:lo + _STEP], token, node, len(weights))].sum(1)
+        out.append(np.bincount(token, -np.logaddexp(0, np.where(later, -score, score)), len(own)))
+    return np.concatenate(out)
+
+
 @dataclass
 class WordTable:
     """Counts of frequent words, sorted by hash, and what each class holds."""
@@ -107,6 +198,10 @@ class WordTable:
     class_logs: np.ndarray  # log10 of each class's smoothed total
     total: int
     distinct: int
+    leaves: np.ndarray  # the leaf of each word
+    last: np.ndarray  # the leaf of each class that its other words share
+    rest_logs: np.ndarray  # log10 of that leaf's smoothed total
+    tree: WordTree
 
     def classes(self, t: Tokens) -> np.ndarray:
         out = OWN_CLASSES + t.endings % END_CLASSES
@@ -122,6 +217,12 @@ class WordTable:
         place = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         return np.where(self.words[place] == hashes, self.counts[place], -1)
 
+    def leaves_of(self, hashes: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        if not len(self.words):
+            return self.last[classes]
+        place = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        return np.where(self.words[place] == hashes, self.leaves[place], self.last[classes])
+
 
 def counted_words(training: DataFrame) -> DataFrame:
     """(word, ending, n): the occurrences of every word hash in all training texts, end marks included."""
@@ -161,13 +262,14 @@ def word_table(counts: DataFrame, shared_words: int = SHARED_WORDS) -> tuple[Wor
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:  # whole columns as bytes, so that the driver never holds a row object for each word
-            yield pa.record_batch([pa.array([c.to_numpy().tobytes()], pa.binary()) for c in batch.columns], ["words", "counts"])
+            yield pa.record_batch([pa.array([c.to_numpy().tobytes()], pa.binary()) for c in batch.columns], ["words", "counts", "endings"])
 
-    table = counts.where(F.col("n") >= least).select("word", "n").mapInArrow(packed, "words binary, counts binary").collect()
+    table = counts.where(F.col("n") >= least).select("word", "n", F.col("ending").cast("short")).mapInArrow(packed, "words binary, counts binary, endings binary").collect()
     words = np.frombuffer(b"".join(r["words"] for r in table), np.uint64)
     n = np.frombuffer(b"".join(r["counts"] for r in table), np.int64)
+    endings = np.frombuffer(b"".join(r["endings"] for r in table), np.int16)
     order = np.argsort(words)
-    words, n = words[order], n[order]
+    words, n, endings = words[order], n[order], endings[order]
     own = np.sort(words[np.lexsort((words, -n))[:OWN_CLASSES]])
     in_own = F.col("word").isin([int(w) for w in own.view(np.int64)]) if len(own) else F.lit(False)
     size = np.zeros((CLASSES, 2))
@@ -176,27 +278,48 @@ def word_table(counts: DataFrame, shared_words: int = SHARED_WORDS) -> tuple[Wor
         size[OWN_CLASSES + r["c"]] = r["n"], r["v"]
     # A class of one word needs no share for unseen ones.
     smoothed = np.where(np.arange(CLASSES) < len(own), size[:, 0] + 0.5, size[:, 0] + 0.5 * (size[:, 1] + 1))
-    return WordTable(words, n, own, np.log10(smoothed), int(size[:, 0].sum()), int(size[:, 1].sum())), least
+    classes = OWN_CLASSES + endings.astype(np.int64) % END_CLASSES
+    classes[np.searchsorted(words, own)] = np.arange(len(own))
+    rest = smoothed - np.bincount(classes, n + 0.5, CLASSES)
+    shared = np.arange(OWN_CLASSES, CLASSES)
+    # Frequent words come first in their class, which keeps their ways short; the shared leaf comes last.
+    group, sizes = np.concatenate([classes, shared]), np.concatenate([n + 0.5, rest[shared]])
+    order = np.lexsort((-sizes, np.arange(len(group)) >= len(n), group))
+    leaves = np.empty(len(group), np.int32)
+    leaves[order] = np.arange(len(group))
+    first = np.searchsorted(group[order], np.arange(CLASSES + 1))
+    return WordTable(words, n, own, np.log10(smoothed), int(size[:, 0].sum()), int(size[:, 1].sum()), leaves[:len(n)],
+                     first[1:] - 1, np.log10(np.maximum(rest, 0.5)), WordTree.of(sizes[order], first)), least
 
 
 def trained_weights(training: DataFrame, table, rounds: int = 3, rate: float = 0.3) -> np.ndarray:
-    """Weights after one pass over all training documents, averaged over the workers after each part of it."""
+    """Weights after one pass over all training documents, averaged over the workers after each part of it.
+
+    The first of the two tables is for classes, the second for words within their class.
+    """
     spark = training.sparkSession
-    weights = np.zeros((ROWS, CLASSES), np.float32)
+    rows = table_rows(table.value.total)
+    weights = np.zeros((2, rows * CLASSES), np.float32)
     part = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(rounds))
+    # Every task sends whole tables, so there are no more tasks than can run at once.
+    training = training.coalesce(max(1, spark.sparkContext.defaultParallelism))
     for number in range(rounds):
         start = spark.sparkContext.broadcast(weights)
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, speed, seen = start.value.copy(), np.ones((ROWS, CLASSES), np.float32), 0
+            own, speed, seen = start.value.copy(), np.ones((2, rows * CLASSES), np.float32), 0
+            slope, known = np.zeros(rows * CLASSES, np.float32), table.value
             for batch in batches:
                 for _, _, raw, at in text_slices(batch.column(0)):
                     t = tokens_of(raw, at)
-                    gradient_steps(own, speed, features_of(t), table.value.classes(t), rate)
+                    classes = known.classes(t)
+                    gradient_steps(own[0].reshape(rows, CLASSES), speed[0].reshape(rows, CLASSES), features_of(t, rows), classes, rate)
+                    choice_steps(own[1], speed[1], slope, known.tree, word_histories(t), classes, known.leaves_of(t.hashes, classes), rate)
                     seen += len(t.hashes)
             if seen:
-                moved = ((own - start.value) * np.float32(seen)).tobytes()
-                yield pa.record_batch([pa.array([seen], pa.int64()), pa.array([moved], pa.binary())], ["seen", "moved"])
+                own -= start.value
+                own *= np.float32(seen)
+                yield pa.record_batch([pa.array([seen], pa.int64()), pa.array([own.tobytes()], pa.binary())], ["seen", "moved"])
 
         updates = training.where(part == number).select("text").mapInArrow(learn, "seen long, moved binary")
         pairs = updates.rdd.map(lambda r: (r["seen"], np.frombuffer(r["moved"], np.float32)))
@@ -226,15 +349,17 @@ def scored(documents: DataFrame, held_out: Column, shared_words: int = SHARED_WO
     base_log = float(np.log10(found.total + 0.5 * (found.distinct + 1)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, model, number = table.value, weights.value, TaskContext.get().partitionId() << 40
+        known, number = table.value, TaskContext.get().partitionId() << 40
+        model, choices = weights.value[0].reshape(-1, CLASSES), weights.value[1]
         for batch in batches:
             for lo, hi, raw, at in text_slices(batch.column(1)):
                 t = tokens_of(raw, at)
-                features, classes, n = features_of(t), known.classes(t), known.lookup(t.hashes)
+                features, classes, n = features_of(t, len(model)), known.classes(t), known.lookup(t.hashes)
                 log_class = np.concatenate([log_softmax(summed_rows(model, features[k:k + _STEP]))[np.arange(len(classes[k:k + _STEP])), classes[k:k + _STEP]]
                                             for k in range(0, len(classes), _STEP)])
-                each = log_class / np.log(10) - known.class_logs[classes]
+                log_word = choice_logs(choices, known.tree, word_histories(t), classes, known.leaves_of(t.hashes, classes))
                 shared = n >= 0
+                each = (log_class + log_word) / np.log(10) - np.where(shared, 0, known.rest_logs[classes])
                 log_count = np.where(shared, np.log10(np.maximum(n, 0) + 0.5), 0)
                 total = lambda x: np.add.reduceat(x.astype(np.float64), t.first[:-1])
                 rare = np.flatnonzero(~shared)
@@ -243,17 +368,17 @@ def scored(documents: DataFrame, held_out: Column, shared_words: int = SHARED_WO
                     pa.array(number + np.arange(hi - lo)), batch.column(0).slice(lo, hi - lo), batch.column(2).slice(lo, hi - lo),
                     pa.array(np.diff(t.first)), pa.array(total(shared).astype(np.int64)), pa.array(total(log_count)), pa.array(total(each)),
                     pa.ListArray.from_arrays(pa.array(cuts), pa.array(t.hashes[rare].view(np.int64)))],
-                    ["row", "doc_id", "held_out", "n_tokens", "shared", "log_count", "log_class", "rare"])
+                    ["row", "doc_id", "held_out", "n_tokens", "shared", "log_count", "log_model", "rare"])
                 number += hi - lo
 
-    rows = stored(documents.mapInArrow(score, "row long, doc_id long, held_out boolean, n_tokens long, shared long, log_count double, log_class double, rare array<long>"), "word_scores")
+    rows = stored(documents.mapInArrow(score, "row long, doc_id long, held_out boolean, n_tokens long, shared long, log_count double, log_model double, rare array<long>"), "word_scores")
     rare = (rows.select("row", F.explode("rare").alias("word")).join(counts.where(F.col("n") < least), "word", "left")
             .groupBy("row").agg(F.count("n").alias("seen"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more")))
-    log_count = F.col("log_count") + F.coalesce("more", F.lit(0.0))
+    more = F.coalesce("more", F.lit(0.0))
     return rows.drop("rare").join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("shared") + F.coalesce("seen", F.lit(0))).alias("n_known"),
-        F.lit(found.total).cast("long").alias("train_tokens"), (log_count - F.col("n_tokens") * base_log).alias("base_score"),
-        (log_count + F.col("log_class")).alias("score"))
+        F.lit(found.total).cast("long").alias("train_tokens"), (F.col("log_count") + more - F.col("n_tokens") * base_log).alias("base_score"),
+        (F.col("log_model") + more).alias("score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

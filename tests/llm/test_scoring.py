@@ -69,5 +69,26 @@ def test_histories_stay_within_their_text():
     assert f.max() < scoring.ROWS
 
 
+def test_words_of_one_class_depend_on_the_words_before():
+    tree = scoring.WordTree.of(np.array([9.5, 9.5, 3.5, 1.5, 0.5]), np.array([0, 5]))
+    rng = np.random.default_rng(1)
+    before = rng.integers(1, 2**63, (2, scoring.WORD_FEATURES), np.uint64)
+    one_class, every = np.zeros(5, np.int64), np.arange(5)
+    weights = rng.normal(size=1 << 12).astype(np.float32)
+    chances = lambda w, k: np.exp(scoring.choice_logs(w, tree, np.repeat(before[k:k + 1], 5, 0), one_class, every))
+    assert chances(weights, 0).sum() == pytest.approx(1) and chances(weights, 1).sum() == pytest.approx(1)
+    assert chances(weights * 0, 0) == pytest.approx(np.array([9.5, 9.5, 3.5, 1.5, 0.5]) / 24.5)
+
+    weights, speed, slope = np.zeros(1 << 12, np.float32), np.ones(1 << 12, np.float32), np.zeros(1 << 12, np.float32)
+    which = rng.integers(0, 2, 400)  # the first history always leads to the first word, the other to the second
+    for _ in range(20):
+        scoring.choice_steps(weights, speed, slope, tree, before[which], which * 0, which, 0.3)
+    assert chances(weights, 0)[0] > 0.8 and chances(weights, 1)[1] > 0.8 and not slope.any()
+
+
+def test_tables_grow_with_the_training_tokens():
+    assert [scoring.table_rows(n) // scoring.ROWS for n in (0, 1 << 22, 1 << 24, 1 << 26, 1 << 32)] == [1, 1, 2, 4, 32]
+
+
 def test_empty_table(spark):
     assert scoring.scored(spark.createDataFrame([], "doc_id long, text string"), F.lit(False)).count() == 0
