@@ -16,6 +16,8 @@ import pyarrow as pa
 CHUNK_BYTES = 1 << 20
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+# All of ASCII but digits and letters.
+PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 _random = np.random.default_rng(20240229)
 _BYTE_CODE = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE_CODE[65:91] = _BYTE_CODE[97:123]
@@ -97,12 +99,12 @@ def row_slices(columns: Iterator[pa.Array], rows: int = 500) -> Iterator[pa.Arra
         yield from (column.slice(lo, rows) for lo in range(0, len(column), rows))
 
 
-def words_of(raw: np.ndarray, at: np.ndarray) -> Words:
-    """Word hashes of the rows whose bytes are ``raw[at[i]:at[i + 1]]``."""
+def words_of(raw: np.ndarray, at: np.ndarray, separators: np.ndarray = _SPACE) -> Words:
+    """Word hashes of the rows whose bytes are ``raw[at[i]:at[i + 1]]``; ``separators`` marks the bytes between words."""
     if not len(raw):
         none = np.zeros(0, np.int64)
         return Words(np.zeros(0, np.uint64), np.zeros(len(at), np.int64), none, none)
-    letter = ~_SPACE[raw]
+    letter = ~separators[raw]
     cuts = at[:-1][at[:-1] < len(raw)]
     begins = letter.copy()
     begins[1:] &= ~letter[:-1]
