@@ -98,11 +98,11 @@ def chosen_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     same = F.col("m.conv_id").eqNullSafe(F.col("p.conv_id")) & (F.col("m.message_id") == F.col("p.message_id"))
     leaves = jumps[-1].alias("m").join(parents.alias("p"), same, "left_anti")
     best = Window.partitionBy("conv_id").orderBy(F.desc(F.col("total") / F.col("depth")), "message_id")
-    path = leaves.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= branches).select(
-        "conv_id", F.col("message_id").alias("leaf_id"), "message_id")
+    path = stored(leaves.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= branches).select(
+        "conv_id", F.col("message_id").alias("leaf_id"), "message_id"), "paths")
     for jump in jumps[:-1]:  # each time, the path reaches twice as far up
         more = path.alias("m").join(jump.where("up is not null").alias("p"), same).select("m.conv_id", "m.leaf_id", F.col("p.up").alias("message_id"))
-        path = path.unionByName(more)
+        path = stored(path.unionByName(more), "paths")
     depth = jumps[-1].select("conv_id", "message_id", "depth")
     path = path.alias("m").join(depth.alias("p"), same).select("m.*", "p.depth")
     return path.alias("m").join(messages.alias("p"), same).select("m.*", "p.role", "p.text")
