@@ -88,22 +88,25 @@ def chosen_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     ids = thin.select("conv_id", "message_id")
     known = thin.alias("m").join(ids.alias("p"), here & above, "left").select(
         "m.conv_id", "m.message_id", F.col("p.message_id").alias("up"), "m.total", "m.depth")
-    jumps = [stored(known, "replies")]
-    while not jumps[-1].where("up is not null").isEmpty():
-        m, p = jumps[-1].alias("m"), jumps[-1].alias("p")
-        jumps.append(stored(m.join(p, here & above, "left").select(
-            "m.conv_id", "m.message_id", "p.up", (F.col("m.total") + F.coalesce("p.total", F.lit(0.0))).alias("total"),
-            (F.col("m.depth") + F.coalesce("p.depth", F.lit(0))).alias("depth")), "replies"))
-    parents = jumps[0].select("conv_id", F.col("up").alias("message_id")).where("message_id is not null").distinct()
+    first = stored(known, "replies")
+    # Only messages that have not reached their root go on to the next round.
+    rooted, open_, jumps = first.where("up is null"), first.where("up is not null"), []
+    while not open_.isEmpty():
+        jumps.append(open_)
+        reached = stored(open_.alias("m").join(rooted.unionByName(open_).alias("p"), here & above).select(
+            "m.conv_id", "m.message_id", "p.up", (F.col("m.total") + F.col("p.total")).alias("total"),
+            (F.col("m.depth") + F.col("p.depth")).alias("depth")), "replies")
+        rooted, open_ = rooted.unionByName(reached.where("up is null")), reached.where("up is not null")
+    parents = first.select("conv_id", F.col("up").alias("message_id")).where("message_id is not null").distinct()
     same = F.col("m.conv_id").eqNullSafe(F.col("p.conv_id")) & (F.col("m.message_id") == F.col("p.message_id"))
-    leaves = jumps[-1].alias("m").join(parents.alias("p"), same, "left_anti")
+    leaves = rooted.alias("m").join(parents.alias("p"), same, "left_anti")
     best = Window.partitionBy("conv_id").orderBy(F.desc(F.col("total") / F.col("depth")), "message_id")
     path = stored(leaves.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= branches).select(
         "conv_id", F.col("message_id").alias("leaf_id"), "message_id"), "paths")
-    for jump in jumps[:-1]:  # each time, the path reaches twice as far up
-        more = path.alias("m").join(jump.where("up is not null").alias("p"), same).select("m.conv_id", "m.leaf_id", F.col("p.up").alias("message_id"))
+    for jump in jumps:  # each time, the path reaches twice as far up
+        more = path.alias("m").join(jump.alias("p"), same).select("m.conv_id", "m.leaf_id", F.col("p.up").alias("message_id"))
         path = stored(path.unionByName(more), "paths")
-    depth = jumps[-1].select("conv_id", "message_id", "depth")
+    depth = rooted.select("conv_id", "message_id", "depth")
     path = path.alias("m").join(depth.alias("p"), same).select("m.*", "p.depth")
     return path.alias("m").join(messages.alias("p"), same).select("m.*", "p.role", "p.text")
 
