@@ -57,6 +57,11 @@ class Moments:
     def yty(self) -> float:
         return float(self.zz[-1, -1])
 
+    def of(self, names: list[str]) -> Moments:
+        """The moments of some of the terms, from the same rows."""
+        at = [0, *(1 + self.names.index(n) for n in names), self.p + 1]
+        return Moments(list(names), self.zz[np.ix_(at, at)], self.n_rows)
+
     def centered(self):
         """Weighted covariance of x and of (x, y), with weighted means (all divided by n)."""
         sw = self.sw

@@ -46,6 +46,27 @@ SELECTED_INTERACTIONS: list[tuple[str, str, str]] = (
     + [(f"jefe_mujer1:relab1{k}", "jefe_mujer1", f"relab1{k}") for k in range(2, 13)]
 )
 
+def _levels(column: str, first: int, last: int) -> list[tuple[str, str, int]]:
+    return [(f"{column}{k}", column, k) for k in range(first, last + 1)]
+
+
+def _numbers(*columns: str) -> list[tuple[str, str, None]]:
+    return [(c, c, None) for c in columns]
+
+
+# Four predictor sets for income models: who heads the household and how it works, then its education and
+# employers, or its home and secondary jobs, or both.
+_HEAD = (_numbers("p6040", "age2") + _levels("jefe_mujer", 1, 1) + _levels("relab1", 2, 12)
+         + _numbers("prop_cotiza", "prop_desocupados_pet", "horas_hogar"))
+_EDUCATION = _levels("max_edu_lev_h", 2, 6) + _levels("max_empl", 1, 9)
+_HOME = _levels("recibe_arriendos", 1, 1) + _levels("p5090", 2, 6) + _levels("clase", 2, 2) + _levels("relab2", 2, 13)
+PREDICTOR_SETS = [
+    _HEAD + _EDUCATION + _HOME,
+    _HEAD + _EDUCATION,
+    _HEAD + _EDUCATION + _numbers("prop_ninis"),
+    _HEAD + _HOME + _numbers("anos_educ_promedio"),
+]
+
 CAPITAL = "BOGOTA"
 
 

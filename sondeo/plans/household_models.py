@@ -24,7 +24,7 @@ from ..operators import metrics
 from ..operators.encoding import interaction_vectors, pairwise_names, pairwise_values, main_effect_array
 from ..operators.households import RATIO_COLUMNS, SELECTED_INTERACTIONS, TERM_NAMES_37, TERMS_37, with_terms
 from ..operators.scaling import apply_standardizer
-from ..session import cut_lineage
+from ..session import cut_lineage, work_folder
 from ..sources.tables import nan_to_null, read_table
 from .modelling import ModelTables, model_tables
 
@@ -96,6 +96,26 @@ def path_predict(spark: SparkSession, folder: str, alpha: float = 1.0, lambdas=N
     return predict_candidates(_linear(t.test), "id", TERM_NAMES_37, req, i0, i)
 
 
+def elastic_net_zero_penalty_predict(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
+    """Every prepared household's log income as the penalized income model would predict it without its penalty.
+
+    Whatever the mixing value, that is least squares on the downsampled train rows; ``in_fit`` marks the
+    rows fitted on. The confusion report of the labels on all train and test households is written beside.
+    """
+    t = tables(spark, folder)
+    fit = fit_ols(_linear(t.down), TERM_NAMES_37, "log_ingtot")
+    rows = _linear(t.train.unionByName(t.test))
+    fitted = t.down.select("id", F.lit(True).alias("_down"))
+    scored = rows.withColumn("prediction", fit.prediction()).join(fitted, "id", "left")
+    scored = scored.select("id", "sample", "pobre", (F.coalesce("_down", F.lit(False)) & F.col("prediction").isNotNull()).alias("in_fit"),
+                           "prediction", capita_label(F.col("prediction"), F.col("npersug"), F.col("lp")).alias("label"))
+    out = output_folder or work_folder(spark, "zero_penalty")
+    scored.write.parquet(f"{out}/predictions.parquet")
+    scored = spark.read.parquet(f"{out}/predictions.parquet")
+    metrics.confusion_report(metrics.confusion_matrix(scored, ["sample"]), ["sample"]).write.parquet(f"{out}/confusion_report.parquet")
+    return scored.drop("pobre")
+
+
 # ----------------------------------------------------------------------------- labels, metrics
 
 
@@ -382,6 +402,34 @@ def prepare_for_scoring(df: DataFrame, stats: dict) -> DataFrame:
     return apply_standardizer(filled, stats)
 
 
+FINAL_PREDICTORS = ["prop_cotiza", "valor_arriendo", "ppc", "prop_ocupados_pet", "npersug"]
+
+
+def fit_final_classifier(t: ModelTables):
+    """The forest classifier of poverty on five predictors: a function that adds ``probability`` and ``label`` to
+    prepared rows, NULL where a predictor is missing."""
+    from pyspark.ml.functions import array_to_vector
+
+    design = Design([(c, c, None) for c in FINAL_PREDICTORS])
+    model = fit_forest_classifier(design.with_features(t.down, ["pobre"]))
+
+    def scored(prepared: DataFrame) -> DataFrame:
+        # Every row goes through in one pass; a missing predictor counts as 0 until the result is dropped.
+        filled = array_to_vector(F.array(*(F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)) for c in FINAL_PREDICTORS)))
+        voted = trees.vote_share(model, prepared.withColumn("features", filled), "_share")
+        share = F.when(design.complete(), F.col("_share"))
+        return voted.withColumns({"probability": share, "label": prob_label(share, 0.5, inclusive=True)}).drop("features", "_share")
+
+    return scored
+
+
+def household_poverty_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """Every unlabelled household's probability of being poor: the share of 200 trees that say so."""
+    t = tables(spark, folder)
+    score = prepare_for_scoring(read_table(spark, folder, "households_score"), t.stats)
+    return fit_final_classifier(t)(score).select("id", "probability", "label")
+
+
 def household_batch_predict(spark: SparkSession, folder: str, model: str = "income") -> DataFrame:
     """(id, prediction) for every household of households_score: log income by least squares
     (``model="income"``) or the probability of being poor by the logit model (``"poverty"``)."""

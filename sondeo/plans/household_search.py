@@ -18,14 +18,15 @@ from ..functions.labels import per_capita_label as capita_label
 from ..models import glm, trees
 from ..models.candidates import score_candidates
 from ..models.linear import auto_lambdas, elastic_net_path
-from ..models.moments import array_moments, design_moments
+from ..models.moments import Moments, array_moments, complete_rows, design_moments
 from ..operators import metrics
 from ..operators.encoding import complete_terms, main_effect_array, pairwise_names, pairwise_values
-from ..operators.households import TERM_NAMES_37
+from ..operators.households import PREDICTOR_SETS, TERM_NAMES_37, with_terms
 from ..operators.sampling import stratified_folds
-from ..session import cut_lineage, work_folder
+from ..session import cut_lineage, ship_package, work_folder
 from .household_models import DEFAULT_LAMBDAS, _linear, tables, tree_inputs
 from .household_tables import quartile_of
+from .modelling import ModelTables
 
 ALPHAS_EN = [round(0.05 * i, 2) for i in range(21)]
 ALPHAS_PROBIT = [round(0.1 * i, 1) for i in range(11)]
@@ -127,34 +128,96 @@ def lasso_interactions_search(spark: SparkSession, folder: str, lambdas=None) ->
 def probit_threshold_search(spark: SparkSession, folder: str, link: str = "probit", alphas=ALPHAS_PROBIT,
                             lambdas=LAMBDAS_PROBIT, cutoffs=CUTOFFS) -> DataFrame:
     """Penalized probit (or logit) on the 703 interaction terms over alpha x lambda, each fitted once,
-    then every cutoff applied to the same validation scores (one aggregate for all)."""
-    t = tables(spark, folder)
+    then every cutoff applied to the same validation scores (one aggregate for all).
+
+    Without a penalty the predictors may separate the classes; such a setting has no fit and NULL results.
+    """
+    return threshold_search(tables(spark, folder), link, alphas, lambdas, cutoffs)
+
+
+def threshold_search(t: ModelTables, link: str = "probit", alphas=ALPHAS_PROBIT, lambdas=LAMBDAS_PROBIT,
+                     cutoffs=CUTOFFS) -> DataFrame:
+    """The search of ``probit_threshold_search`` on given modelling tables."""
     x = pairwise_values(main_effect_array())
     p = len(pairwise_names(TERM_NAMES_37))
     data = cut_lineage(glm.sized_for_gram(glm.glm_data(complete_terms(t.down), x)))
-    meta, b0s, bs = [], [], []
     fitted: dict = {}  # (l1, l2) -> fit: with lambda = 0 every alpha is the same unpenalized fit
+    settings = []
     for a in alphas:
         start = None
         for lam in sorted(lambdas, reverse=True):  # warm starts from the sparser end
             key = (round(lam * a, 12), round(lam * (1 - a), 12))
             if key not in fitted:
-                fitted[key] = glm.fit_penalized_glm(data, p, a, lam, link=link, start=start, max_iter=10, tol=1e-4)
-            fit = fitted[key]
-            start = fit
-            meta.append((float(a), float(lam)))
-            b0s.append(fit.intercept)
-            bs.append(fit.coef)
-    scores = score_candidates(complete_terms(t.test), None, np.asarray(b0s), np.vstack(bs), outcome=None,
+                try:
+                    fitted[key] = glm.fit_penalized_glm(data, p, a, lam, link=link, start=start, tol=1e-4)
+                except glm.NoMaximum:
+                    fitted[key] = None
+            start = fitted[key] or start
+            settings.append((float(a), float(lam), fitted[key]))
+    # Settings with a fit come first, so their numbers are those of the scored candidates.
+    settings.sort(key=lambda s: s[2] is None)
+    fits = [fit for _, _, fit in settings if fit]
+    scores = score_candidates(complete_terms(t.test), None, np.array([f.intercept for f in fits]),
+                              np.array([f.coef for f in fits]).reshape(len(fits), p), outcome=None,
                               rule="probability", cutoffs=cutoffs, link=link, x_array=x)
-    grid = [(a, lam, float(c)) for a, lam in meta for c in cutoffs]
-    cands = _candidate_table(spark, grid, "alpha double, lambda double, cutoff double")
-    out = _with_rates(scores.join(cands, "cand"))
+    grid = [(a, lam, float(c)) for a, lam, _ in settings for c in cutoffs]
+    cands = _candidate_table(t.test.sparkSession, grid, "alpha double, lambda double, cutoff double")
+    out = _with_rates(cands.join(scores, "cand", "left"))
     # grid order: alpha, lambda, cutoff ascending
     out = _flag_first_best(out, "score", ["alpha", "lambda", "cutoff"])
     return out.select("alpha", "lambda", "tp", "fp", "tn", "fn", "sensitivity", "specificity", "score", "best", "cutoff")
 
 
+def _solved_paths(spark: SparkSession, m: Moments, sets: list[list[str]], alphas, n_lambda: int) -> list[tuple]:
+    """(set number, alpha, lambda, intercept, slopes) of every penalty path, solved side by side in Spark tasks.
+
+    Every set of terms uses its own block of the one summary ``m``.
+    """
+    ship_package(spark)
+    bc = spark.sparkContext.broadcast(m)
+
+    def solve(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            for k, alpha in zip(pdf["predictor_set"], pdf["alpha"]):
+                own = bc.value.of(sets[k])
+                lams = auto_lambdas(own, alpha, n_lambda)
+                b0, b = elastic_net_path(own, alpha, lams, tol=SEARCH_TOL, max_sweeps=SEARCH_SWEEPS)
+                yield pd.DataFrame({"predictor_set": k, "alpha": alpha, "lambda": lams, "intercept": b0, "slopes": list(b)})
+
+    jobs = [(k, float(a)) for k in range(len(sets)) for a in alphas]
+    todo = spark.createDataFrame(jobs, "predictor_set int, alpha double").repartition(len(jobs), "predictor_set", "alpha")
+    found = todo.mapInPandas(solve, "predictor_set int, alpha double, lambda double, intercept double, slopes array<double>")
+    return sorted(map(tuple, found.collect()), key=lambda r: (r[0], r[1], -r[2]))  # one row per candidate
+
+
+def predictor_set_comparison(spark: SparkSession, folder: str, alphas=ALPHAS_EN, n_lambda: int = 300) -> DataFrame:
+    """Which predictor set finds poor households best, when each gets its own tuned penalized income model?
+
+    One pass sums the products of all terms of all sets, one more scores every candidate of every
+    set; households that lack a predictor of any set are left out for all of them.
+    """
+    t = tables(spark, folder)
+    terms = {name: (name, source, level) for s in PREDICTOR_SETS for name, source, level in s}
+    names, sets = list(terms), [[name for name, _, _ in s] for s in PREDICTOR_SETS]
+    m = design_moments(with_terms(t.down, terms.values()), names, "log_ingtot")
+    found = _solved_paths(spark, m, sets, alphas, n_lambda)
+    slopes = np.zeros((len(found), len(names)))
+    for row, (k, *_, own) in zip(slopes, found):
+        row[[names.index(x) for x in sets[k]]] = own
+    test = complete_rows(with_terms(t.test, terms.values()), names)
+    scores = score_candidates(test, names, np.array([r[3] for r in found]), slopes)
+    cands = _candidate_table(spark, [(k + 1, len(sets[k]), a, lam) for k, a, lam, *_ in found],
+                             "predictor_set int, n_terms int, alpha double, lambda double")
+    rated = _with_rates(scores.join(cands, "cand"))
+    first = Window.partitionBy("predictor_set").orderBy(F.col("score").desc_nulls_last(), "cand")  # one row per candidate
+    own_best = rated.withColumn("_place", F.row_number().over(first)).where("_place = 1")
+    out = _flag_first_best(own_best, "score", ["predictor_set"])
+    return out.select("predictor_set", "n_terms", "alpha", "lambda", "tp", "fp", "tn", "fn", "sensitivity", "specificity", "score",
+                      (F.col("best") & F.col("score").isNotNull()).alias("best"))
+
+
 # ----------------------------------------------------------------------------- cross-validation and forest grids
 
 

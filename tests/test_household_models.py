@@ -18,7 +18,8 @@ def test_holdout_counts_add_up(spark, sf0001):
 
 def test_logit_mean_probability_is_class_share(spark, sf0001):
     df = M.logit_poverty_fit(spark, sf0001)
-    r = df.agg(F.avg("probability").alias("p"), F.avg(F.col("pobre").cast("double")).alias("s")).first()
+    fitted = df.where("probability is not null")
+    r = fitted.agg(F.avg("probability").alias("p"), F.avg(F.col("pobre").cast("double")).alias("s")).first()
     assert r.p == pytest.approx(r.s, abs=1e-6)
 
 

@@ -89,6 +89,29 @@ def test_penalized_logit_irls_matches_mllib(spark):
     assert np.allclose(fit.coef, ref.coefficients.toArray(), atol=1e-4)
 
 
+@pytest.mark.parametrize("link", ["probit", "logit"])
+def test_separable_classes_have_no_fit_without_penalty(spark, link):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(300, 2))
+    apart = (x[:, 0] > 0).astype(float)
+    partly = np.where(x[:, 1] > 1, 1.0, (rng.random(300) < 0.5))  # one group holds a single class
+    groups = np.column_stack([x[:, 0], x[:, 1] > 1]).astype(float)
+    for xs, y in ((x, apart), (groups, partly), (x, np.ones(300))):
+        data = spark.createDataFrame([(list(map(float, r)), float(t)) for r, t in zip(xs, y)], "x array<double>, y double").cache()
+        with pytest.raises(glm.NoMaximum):
+            glm.fit_penalized_glm(data, 2, 0.0, 0.0, link=link)
+        if y.min() < 1:  # any penalty gives it one
+            assert np.abs(glm.fit_penalized_glm(data, 2, 0.3, 0.01, link=link).coef).max() < 20
+
+
+def test_steps_that_go_too_far_are_halved(spark):
+    df, cols, _, _, _ = _toy(spark)
+    data = glm.glm_data(df, F.array(*cols), "yb").cache()
+    near = glm.fit_penalized_glm(data, len(cols), 0.0, 0.0, link="logit")
+    far = glm.GlmFit(cols, 4.0, np.array([9.0, 6.0, -5.0, 3.0]), "logit", 0)
+    assert np.allclose(glm.fit_penalized_glm(data, len(cols), 0.0, 0.0, link="logit", start=far).coef, near.coef, atol=1e-5)
+
+
 def test_confusion_metrics_golden(spark):
     conf = spark.createDataFrame([("m", "test", 3, 2, 4, 1)], "model string, sample string, tp long, fp long, tn long, fn long")
     r = metrics.classification_metrics(conf, ["model", "sample"]).first()
