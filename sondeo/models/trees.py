@@ -1,4 +1,4 @@
-"""Tree models on MLlib: parameter mapping, exact vote shares, AdaBoost, leaf descriptions, importance.
+"""Tree models on MLlib: pruned trees, exact vote shares, AdaBoost, leaf descriptions, importance.
 
 All fitting is done by MLlib's distributed tree learners (binned split search on
 executors). AdaBoost is a short loop of weighted tree fits whose row weights are
@@ -10,54 +10,115 @@ from __future__ import annotations
 from dataclasses import dataclass
 from math import log
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage, work_folder
 
 
+# Least share of the training rows in a leaf, so that a tree's size does not grow with the table.
+SMALLEST_SHARE = 1e-4
+
+
 @dataclass
 class TreeParams:
-    """CART-style settings: depth, minimum node size to split, complexity."""
+    """CART-style settings: depth, minimum node size to split, complexity.
+
+    A split must lower the tree's total error by ``cost_complexity`` times the error of its root for
+    every leaf that it adds; the tree is grown without that rule and then pruned by it.
+    """
 
     depth: int = 30
     min_n: int = 20
     cost_complexity: float = 0.01
 
-    def spark_params(self, root_impurity: float) -> dict:
-        """MLlib has no post-pruning: complexity becomes a minimum gain relative to the root impurity,
-        and the size needed to split a node becomes a minimum size of each child (a third of it)."""
+    def spark_params(self) -> dict:
+        """Settings for growing; the size needed to split a node becomes a minimum size of each child (a third of it)."""
         if self.depth > 30:
             raise ValueError(f"depth {self.depth}: MLlib grows trees of at most 30 levels")
-        return {
-            "maxDepth": int(self.depth),
-            "minInstancesPerNode": max(1, int(round(self.min_n / 3))),
-            "minInfoGain": float(self.cost_complexity * root_impurity),
-        }
-
-
-def gini_of(df: DataFrame, label: str) -> float:
-    share = df.agg(F.avg(F.col(label).cast("double")).alias("p")).first()["p"] or 0.0
-    return 1.0 - share * share - (1 - share) * (1 - share)
-
+        return {"maxDepth": int(self.depth), "minInstancesPerNode": max(1, int(round(self.min_n / 3))),
+                "minWeightFractionPerNode": SMALLEST_SHARE}
 
-def variance_of(df: DataFrame, label: str) -> float:
-    v = df.agg(F.var_pop(label).alias("v")).first()["v"]
-    return float(v or 0.0)
 
-
-def tree_classifier(params: TreeParams, root_impurity: float, label: str = "pobre", seed: int = 1):
+def grow_tree(data: DataFrame, params: TreeParams, label: str, seed: int = 1, regression: bool = False):
+    """An unpruned MLlib tree: of classes by Gini impurity, or of numbers by squared error."""
     from pyspark.ml.classification import DecisionTreeClassifier
+    from pyspark.ml.regression import DecisionTreeRegressor
 
-    return DecisionTreeClassifier(labelCol=label, featuresCol="features", impurity="gini", seed=seed,
-                                  **params.spark_params(root_impurity))
+    kind = DecisionTreeRegressor if regression else DecisionTreeClassifier
+    return kind(labelCol=label, featuresCol="features", seed=seed, **params.spark_params()).fit(data)
 
 
-def tree_regressor(params: TreeParams, root_impurity: float, label: str = "log_ingtot", seed: int = 1):
-    from pyspark.ml.regression import DecisionTreeRegressor
+class TreeNodes:
+    """The nodes of a fitted tree from left to right, every parent before its children, and how to prune them.
 
-    return DecisionTreeRegressor(labelCol=label, featuresCol="features", impurity="variance", seed=seed,
-                                 **params.spark_params(root_impurity))
+    The error of a node is what it would add to the training error as a leaf: its misclassified rows,
+    or its squared deviations from the mean.
+    """
+
+    def __init__(self, model):
+        spark = SparkSession.active()
+        self.path = work_folder(spark, "tree")
+        model.write().save(self.path)
+        self.table = spark.read.parquet(f"{self.path}/data")
+        self.rows = sorted(self.table.collect(), key=lambda r: r["id"])  # as large as the model
+        stats = np.array([r["impurityStats"] for r in self.rows])
+        if hasattr(model, "numClasses"):
+            self.error = stats.sum(1) - stats.max(1)
+        else:
+            self.error = np.maximum(0, stats[:, 2] - stats[:, 1] ** 2 / stats[:, 0])
+        self.prediction = np.array([r["prediction"] for r in self.rows])
+        self.children = [(r["leftChild"], r["rightChild"]) for r in self.rows]
+        self.depth = np.zeros(len(self.rows), int)
+        for i, own in enumerate(self.children):
+            if own[0] >= 0:
+                self.depth[list(own)] = self.depth[i] + 1
+        self.leaves = np.array([i for i, own in enumerate(self.children) if own[0] < 0])
+
+    def ends(self, complexity: float, depth: int = 30) -> np.ndarray:
+        """For every node the one that its rows end in, once the tree is cut at ``depth`` and pruned.
+
+        From the leaves upwards, a node keeps its children if their best subtrees cost less than the
+        node as a leaf, where every leaf costs its error and the price of a leaf.
+        """
+        price = complexity * self.error[0]
+        cost = self.error + price
+        kept = np.zeros(len(cost), bool)
+        for i in reversed(range(len(cost))):
+            a, b = self.children[i]
+            if a >= 0 and self.depth[i] < depth and cost[a] + cost[b] < cost[i] * (1 - 1e-12):
+                cost[i], kept[i] = cost[a] + cost[b], True
+        end = np.arange(len(cost))
+        for i, own in enumerate(self.children):
+            if own[0] >= 0 and not (kept[i] and end[i] == i):
+                end[list(own)] = end[i]
+        return end
+
+
+def pruned(model, complexity: float):
+    """The model with the branches cut that do not pay for their leaves."""
+    nodes = TreeNodes(model)
+    spark, end = nodes.table.sparkSession, nodes.ends(complexity)
+    kept = [i for i in range(len(end)) if end[i] == i]
+    if len(kept) == len(end):
+        return model
+    number = {old: new for new, old in enumerate(kept)}
+    leaf = {"gain": -1.0, "leftChild": -1, "rightChild": -1, "split": (-1, [], -1)}
+    rows = []
+    for i in kept:
+        row, (a, b) = nodes.rows[i].asDict(), nodes.children[i]
+        own = {"leftChild": number[a], "rightChild": number[b]} if a in number else leaf
+        rows.append(tuple((row | own | {"id": number[i]})[c] for c in nodes.table.columns))
+    path = work_folder(spark, "tree")
+    spark.read.text(f"{nodes.path}/metadata").coalesce(1).write.text(f"{path}/metadata")
+    spark.createDataFrame(rows, nodes.table.schema).coalesce(1).write.parquet(f"{path}/data")
+    return type(model).load(path)
+
+
+def fit_tree(data: DataFrame, params: TreeParams, label: str, seed: int = 1, regression: bool = False):
+    """A grown and pruned tree as an MLlib model."""
+    return pruned(grow_tree(data, params, label, seed, regression), params.cost_complexity)
 
 
 def leaf_predictions(model) -> DataFrame:
@@ -65,8 +126,6 @@ def leaf_predictions(model) -> DataFrame:
 
     They come from the saved node table, whose ids follow the trees from left to right.
     """
-    from pyspark.sql import SparkSession
-
     spark = SparkSession.active()
     path = work_folder(spark, "forest")
     model.write().save(path)

@@ -124,7 +124,7 @@ def poverty_model_leaderboard(spark: SparkSession, folder: str, output_folder: s
         "id", prob_label(F.col("probability"), 0.5, inclusive=True).alias("label"))))
     _, down, train, test = tree_inputs(t)
     down_d = down.withColumn("pobre", F.col("pobre").cast("double"))
-    tree = trees.tree_classifier(trees.TreeParams(), trees.gini_of(down, "pobre")).fit(down_d)
+    tree = trees.fit_tree(down_d, trees.TreeParams(), "pobre")
     parts.append(_holdout_rows(t, "tree", tree.transform(test).select("id", F.col("prediction").cast("int").alias("label"))))
     forest = fit_forest_classifier(down, num_trees=100)
     parts.append(_holdout_rows(t, "forest", forest.transform(test).select(

@@ -277,8 +277,7 @@ def tree_classifier_poverty(spark: SparkSession, folder: str, depth: int = 30, m
 
     t = tables(spark, folder)
     _, down, _, test = tree_inputs(t)
-    est = trees.tree_classifier(trees.TreeParams(depth, min_n, cost_complexity), trees.gini_of(down, "pobre"))
-    model = est.fit(down.withColumn("pobre", F.col("pobre").cast("double")))
+    model = trees.fit_tree(down.withColumn("pobre", F.col("pobre").cast("double")), trees.TreeParams(depth, min_n, cost_complexity), "pobre")
     p = model.transform(test).select("id", vector_to_array("probability")[1].alias("probability"),
                                      F.col("prediction").cast("int").alias("label"))
     return _with_all_test(t, p, ["probability", "label"])
@@ -288,8 +287,7 @@ def tree_regressor_income(spark: SparkSession, folder: str, depth: int = 30, min
                           cost_complexity: float = 0.01) -> DataFrame:
     t = tables(spark, folder)
     _, down, _, test = tree_inputs(t)
-    est = trees.tree_regressor(trees.TreeParams(depth, min_n, cost_complexity), trees.variance_of(down, "log_ingtot"))
-    model = est.fit(down)
+    model = trees.fit_tree(down, trees.TreeParams(depth, min_n, cost_complexity), "log_ingtot", regression=True)
     p = model.transform(test).withColumn("label", capita_label(F.col("prediction"), F.col("npersug"), F.col("lp")))
     return _with_all_test(t, p, ["prediction", "label"])
 
@@ -299,8 +297,7 @@ def tree_segments(spark: SparkSession, folder: str, depth: int = 30, min_n: int
     t = tables(spark, folder)
     design, down, _, _ = tree_inputs(t)
     train = down.withColumn("pobre", F.col("pobre").cast("double"))
-    est = trees.tree_classifier(trees.TreeParams(depth, min_n, cost_complexity), trees.gini_of(down, "pobre"))
-    model = est.fit(train)
+    model = trees.fit_tree(train, trees.TreeParams(depth, min_n, cost_complexity), "pobre")
     return trees.tree_segments(model, design.names, train)
 
 
@@ -385,8 +382,7 @@ def feature_importance(spark: SparkSession, folder: str, model: str = "forest")
         fitted = GBTClassifier(labelCol="pobre", featuresCol="features", maxIter=50, maxDepth=3, seed=2023).fit(
             down.withColumn("pobre", F.col("pobre").cast("double")))
     elif model == "tree":
-        fitted = trees.tree_classifier(trees.TreeParams(), trees.gini_of(down, "pobre")).fit(
-            down.withColumn("pobre", F.col("pobre").cast("double")))
+        fitted = trees.fit_tree(down.withColumn("pobre", F.col("pobre").cast("double")), trees.TreeParams(), "pobre")
     else:
         fitted = fit_forest_classifier(down)
     return trees.importance_table(spark, design.names, fitted.featureImportances.toArray())

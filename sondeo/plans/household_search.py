@@ -236,36 +236,6 @@ def fit_in_parallel(estimator, data: DataFrame, param_maps: list, evaluate, thre
         return dict(pool.imap_unordered(one, range(len(param_maps))))
 
 
-def _recall_of(model, held: DataFrame, label: str = "pobre") -> dict:
-    p = model.transform(held)
-    r = p.agg(F.count_if((F.col("prediction") == 1) & (F.col(label) == 1)).alias("tp"),
-              F.count_if((F.col("prediction") == 0) & (F.col(label) == 1)).alias("fn")).first()
-    return {"recall": r["tp"] / (r["tp"] + r["fn"]) if (r["tp"] + r["fn"]) else None}
-
-
-def _regression_of(model, held: DataFrame) -> dict:
-    p = model.transform(held).withColumn("label", capita_label(F.col("prediction"), F.col("npersug"), F.col("lp")))
-    r = p.agg(F.avg((F.col("prediction") - F.col("log_ingtot")) ** 2).alias("mse"),
-              F.count_if((F.col("label") == 1) & (F.col("pobre") == 1)).alias("tp"),
-              F.count_if((F.col("label") == 0) & (F.col("pobre") == 1)).alias("fn")).first()
-    return {"rmse": float(np.sqrt(r["mse"])) if r["mse"] is not None else None,
-            "recall": r["tp"] / (r["tp"] + r["fn"]) if (r["tp"] + r["fn"]) else None}
-
-
-def _fold_metrics(estimator, data: DataFrame, v: int, param_maps: list, evaluate) -> list[list[dict]]:
-    """metrics[setting][fold] over v folds (column ``fold`` 1..v), each fold's rows held out once."""
-    out: list[list[dict]] = [[] for _ in param_maps]
-    for f in range(1, v + 1):
-        train = data.where(F.col("fold") != f).cache()
-        held = data.where(F.col("fold") == f).cache()
-        res = fit_in_parallel(estimator, train, param_maps, lambda m: evaluate(m, held))
-        for i, r in res.items():
-            out[i].append(r)
-        train.unpersist()
-        held.unpersist()
-    return out
-
-
 def _mean_sd(values):
     vals = [x for x in values if x is not None]
     if not vals:
@@ -277,6 +247,42 @@ def _mean_sd(values):
 TREE_CP = [round(0.005 + 0.01 * i, 3) for i in range(10)]
 
 
+def _tree_settings(data: DataFrame, v: int, label: str, min_sizes, settings: list[tuple[float, int]], predicted,
+                   regression: bool = False) -> dict[tuple[int, int], list[dict]]:
+    """Held-out results by (fold, minimum size): one dict for every (complexity, depth) in ``settings``.
+
+    One tree is grown for each fold and size. Cut and pruned, it gives the trees of all other
+    settings, so held-out rows find their leaf once and are then counted for each setting.
+    ``predicted`` turns a tree's prediction into a class.
+    """
+    deepest = max(depth for _, depth in settings)
+    data = data.cache()
+
+    def results(job):
+        fold, size = job
+        model = trees.grow_tree(data.where(F.col("fold") != fold), trees.TreeParams(deepest, size), label, regression=regression)
+        nodes = trees.TreeNodes(model)
+        values = np.stack([nodes.prediction[nodes.ends(cp, depth)[nodes.leaves]] for cp, depth in settings], 1)
+        leaves = data.sparkSession.createDataFrame([(float(i), row) for i, row in enumerate(values.tolist())], "leaf double, values array<double>")
+        found = model.setLeafCol("leaf").transform(data.where(F.col("fold") == fold)).drop("prediction").join(F.broadcast(leaves), "leaf")  # model-sized
+        rows = found.select(*{"pobre", label, "npersug", "lp"}, F.posexplode("values").alias("setting", "prediction"))
+        rows = rows.withColumn("label", predicted(F.col("prediction")))
+        sums = rows.groupBy("setting").agg(
+            F.avg((F.col("prediction") - F.col(label)) ** 2).alias("mse"), F.count_if(F.expr("label = 1 and pobre = 1")).alias("tp"),
+            F.count_if(F.expr("label = 0 and pobre = 1")).alias("fn")).collect()
+        out: list[dict] = [{"rmse": None, "recall": None} for _ in settings]
+        for r in sums:
+            out[r["setting"]] = {"rmse": None if r["mse"] is None else r["mse"] ** 0.5,
+                                 "recall": r["tp"] / (r["tp"] + r["fn"]) if r["tp"] + r["fn"] else None}
+        return job, out
+
+    jobs = [(fold, size) for fold in range(1, v + 1) for size in min_sizes]
+    with ThreadPool(min(FIT_THREADS, len(jobs))) as pool:
+        found = dict(pool.imap_unordered(results, jobs))
+    data.unpersist()
+    return found
+
+
 def cv_tree_classifier(spark: SparkSession, folder: str, v: int = 5, complexities=TREE_CP,
                        min_sizes=(450, 550, 650), depths=(5, 8, 10)) -> DataFrame:
     """5-fold CV of classification trees by recall of class 1; the best setting is refitted on all
@@ -285,22 +291,17 @@ def cv_tree_classifier(spark: SparkSession, folder: str, v: int = 5, complexitie
     _, down, _, _ = tree_inputs(t)
     folds = stratified_folds(t.split.where(F.col("sample") == "train"), ["pobre"], v=v).select("id", "fold")
     data = cut_lineage(down.join(folds, "id").withColumn("pobre", F.col("pobre").cast("double")))
-    root = trees.gini_of(data, "pobre")
-    est = trees.tree_classifier(trees.TreeParams(), root)
-    grid = [(cp, n, d) for cp in complexities for n in min_sizes for d in depths]
-    maps = [{getattr(est, k): val for k, val in trees.TreeParams(d, n, cp).spark_params(root).items()} for cp, n, d in grid]
-    per = _fold_metrics(est, data, v, maps, _recall_of)
+    settings = [(cp, d) for cp in complexities for d in depths]
+    found = _tree_settings(data, v, "pobre", min_sizes, settings, lambda p: p)
     rows = []
-    for (cp, n, d), folds_m in zip(grid, per):
-        mean, sd = _mean_sd([m["recall"] for m in folds_m])
+    for cp, n, d in [(cp, n, d) for cp in complexities for n in min_sizes for d in depths]:
+        mean, sd = _mean_sd([found[f, n][settings.index((cp, d))]["recall"] for f in range(1, v + 1)])
         rows.append((float(cp), int(d), int(n), mean, float(sd / np.sqrt(v)) if sd is not None else None))
-    table = spark.createDataFrame(rows, "cost_complexity double, tree_depth int, min_n int, mean_recall double, std_err double")
-    table = table.withColumn("_g", F.monotonically_increasing_id())
-    out = _flag_first_best(table, "mean_recall", ["_g"]).drop("_g")
-    best = grid[int(np.nanargmax([r[3] if r[3] is not None else -1 for r in rows]))]
-    model = est.copy(maps[grid.index(best)]).fit(data)
-    model.write().save(work_folder(spark, "cv_tree_classifier") + "/best_model")
-    return out
+    best = max(range(len(rows)), key=lambda i: (-1 if rows[i][3] is None else rows[i][3], -i))
+    cp, d, n = rows[best][:3]
+    trees.fit_tree(data, trees.TreeParams(d, n, cp), "pobre").write().save(work_folder(spark, "cv_tree_classifier") + "/best_model")
+    return spark.createDataFrame([(*r, i == best) for i, r in enumerate(rows)],
+                                 "cost_complexity double, tree_depth int, min_n int, mean_recall double, std_err double, best boolean")
 
 
 def cv_tree_regressor(spark: SparkSession, folder: str, v: int = 5, complexities=TREE_CP,
@@ -312,22 +313,19 @@ def cv_tree_regressor(spark: SparkSession, folder: str, v: int = 5, complexities
     split_train = quartile_of(t.split.where(F.col("sample") == "train"), "log_ingtot")
     folds = stratified_folds(split_train, ["quartile"], v=v, seed=1003).select("id", "fold")
     data = cut_lineage(train.join(folds, "id"))
-    root = trees.variance_of(data, "log_ingtot")
-    est = trees.tree_regressor(trees.TreeParams(), root)
-    grid = [(cp, n, d) for cp in complexities for n in min_sizes for d in depths]
-    maps = [{getattr(est, k): val for k, val in trees.TreeParams(d, n, cp).spark_params(root).items()} for cp, n, d in grid]
-    per = _fold_metrics(est, data, v, maps, _regression_of)
+    settings = [(cp, d) for cp in complexities for d in depths]
+    found = _tree_settings(data, v, "log_ingtot", min_sizes, settings,
+                           lambda p: capita_label(p, F.col("npersug"), F.col("lp")), regression=True)
     rows = []
-    for (cp, n, d), folds_m in zip(grid, per):
-        rows.append((float(cp), int(d), int(n), _mean_sd([m["rmse"] for m in folds_m])[0],
-                     _mean_sd([m["recall"] for m in folds_m])[0]))
-    table = spark.createDataFrame(rows, "cost_complexity double, tree_depth int, min_n int, mean_rmse double, mean_recall double")
-    table = table.withColumn("_g", F.monotonically_increasing_id())
-    w = Window.orderBy(F.col("mean_rmse").asc_nulls_last(), "_g")
-    out = table.withColumn("best", F.row_number().over(w) == 1).drop("_g")
-    best_i = int(np.nanargmin([r[3] if r[3] is not None else np.inf for r in rows]))
-    est.copy(maps[best_i]).fit(data).write().save(work_folder(spark, "cv_tree_regressor") + "/best_model")
-    return out
+    for cp, n, d in [(cp, n, d) for cp in complexities for n in min_sizes for d in depths]:
+        own = [found[f, n][settings.index((cp, d))] for f in range(1, v + 1)]
+        rows.append((float(cp), int(d), int(n), _mean_sd([r["rmse"] for r in own])[0], _mean_sd([r["recall"] for r in own])[0]))
+    best = min(range(len(rows)), key=lambda i: (np.inf if rows[i][3] is None else rows[i][3], i))
+    cp, d, n = rows[best][:3]
+    model = trees.fit_tree(data, trees.TreeParams(d, n, cp), "log_ingtot", regression=True)
+    model.write().save(work_folder(spark, "cv_tree_regressor") + "/best_model")
+    return spark.createDataFrame([(*r, i == best) for i, r in enumerate(rows)],
+                                 "cost_complexity double, tree_depth int, min_n int, mean_rmse double, mean_recall double, best boolean")
 
 
 def _forest_grid_table(spark, rows, schema, cutoff: float = 0.78) -> DataFrame:

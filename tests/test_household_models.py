@@ -67,7 +67,7 @@ def test_leaf_rules_select_exactly_their_rows(spark, sf0001):
     t = M.tables(spark, sf0001)
     design, down, _, _ = M.tree_inputs(t)
     train = down.withColumn("pobre", F.col("pobre").cast("double"))
-    model = trees.tree_classifier(trees.TreeParams(min_n=6), trees.gini_of(down, "pobre")).fit(train)
+    model = trees.fit_tree(train, trees.TreeParams(min_n=6), "pobre")
     wide = t.down.select(*design.columns(), design.complete().alias("_ok")).where("_ok")
     counts = {r.leaf: r.n_rows for r in trees.tree_segments(model, design.names, train).collect()}
     for leaf, rule, _ in trees.leaf_rules(model, design.names):

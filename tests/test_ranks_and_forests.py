@@ -74,6 +74,6 @@ def test_unknown_names_are_refused(spark, sf0001):
     for call in (lambda: household_models.feature_importance(spark, sf0001, model="trees"),
                  lambda: household_models.household_batch_predict(spark, sf0001, model="x"),
                  lambda: household_models.ols_income_fit(spark, sf0001, terms=["nothing"]),
-                 lambda: trees.TreeParams(depth=31).spark_params(1.0)):
+                 lambda: trees.TreeParams(depth=31).spark_params()):
         with pytest.raises(ValueError):
             call()
