@@ -14,10 +14,9 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.text import clean_for_topics, fold_lower, remove_words, split_words
-from ..session import ship_package
+from ..models.lda import TopicModel, topic_shares
 from .lookup import anti_join_words, checked_broadcast, word_set
 
 
@@ -163,47 +162,17 @@ def doc_term_grid(quantized: DataFrame, index: DataFrame) -> DataFrame:
     return j.select("id", F.inline(cells)).select("id", "term", F.col("weight").cast("int").alias("weight"))
 
 
-def _sparse(size: int):
-    from pyspark.ml.linalg import SparseVector, VectorUDT
+def lda_documents(quantized: DataFrame, index: DataFrame) -> DataFrame:
+    """(id, indices, counts): documents with some non-zero weight, as sparse rows of their weights."""
+    return doc_term_vectors(quantized.where(F.col("weight") > 0), index, value="weight")
 
-    def build(indices, values):
-        return SparseVector(size, indices, values)
 
-    return F.udf(build, VectorUDT())
-
-
-def lda_documents(quantized: DataFrame, index: DataFrame, n_terms: int) -> DataFrame:
-    """(id, features): documents with some non-zero weight as sparse term-weight vectors."""
-    ship_package(quantized.sparkSession)
-    nonzero = quantized.where(F.col("weight") > 0)
-    rows = doc_term_vectors(nonzero, index, value="weight")
-    return rows.select("id", _sparse(n_terms)(F.col("indices"), F.col("counts")).alias("features"))
-
-
-def fit_lda(docs: DataFrame, k: int = 3, seed: int = 666, max_iter: int = 50, subsampling_rate: float = 0.2,
-            optimizer: str = "em"):
-    """Latent Dirichlet allocation on the weight vectors.
-
-    The default is MLlib's batch EM over the document-term graph (every document in every
-    iteration, checkpointed every 10 iterations); ``optimizer='online'`` switches to
-    mini-batch variational updates on a ``subsampling_rate`` share of the documents per
-    iteration, for corpora too large for full passes.
-    """
-    from pyspark.ml.clustering import LDA
-
-    lda = LDA(k=k, seed=seed, maxIter=max_iter, optimizer=optimizer, featuresCol="features", checkpointInterval=10)
-    if optimizer == "online":
-        lda.setSubsamplingRate(subsampling_rate)
-    return lda.fit(docs)
-
-
-def topic_terms(model, index: DataFrame) -> DataFrame:
+def topic_terms(model: TopicModel, index: DataFrame) -> DataFrame:
     """(topic, term, beta): each topic's term distribution (sums to 1), topics numbered from 1."""
-    size = model.vocabSize()
-    topics = model.describeTopics(maxTermsPerTopic=size)
-    long = topics.select((F.col("topic") + 1).cast("int").alias("topic"),
-                         F.inline(F.arrays_zip(F.col("termIndices").alias("index"), F.col("termWeights").alias("beta"))))
-    return long.join(F.broadcast(index), "index").select("topic", "term", F.col("beta").cast("double").alias("beta"))
+    rows = [(i + 1, own) for i, own in enumerate(model.terms.tolist())]
+    topics = index.sparkSession.createDataFrame(rows, "topic int, beta array<double>")
+    long = topics.select("topic", F.posexplode("beta").alias("index", "beta"))
+    return long.join(F.broadcast(index), "index").select("topic", "term", "beta")
 
 
 def top_terms_per_topic(terms: DataFrame, k: int = 10) -> DataFrame:
@@ -213,17 +182,10 @@ def top_terms_per_topic(terms: DataFrame, k: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("topic", "term", "beta", "rank")
 
 
-def document_topics(model, docs: DataFrame) -> DataFrame:
+def document_topics(model: TopicModel, docs: DataFrame) -> DataFrame:
     """(id, topic, gamma): topic proportions of each document (sum to 1), topics from 1."""
-    from pyspark.ml.functions import vector_to_array
-
-    scored = model.transform(docs).select("id", vector_to_array("topicDistribution").alias("_g"))
-    return scored.select("id", F.posexplode("_g").alias("_t", "gamma")).select(
-        "id", (F.col("_t") + 1).cast("int").alias("topic"), F.col("gamma").cast("double").alias("gamma"))
-
-
-LEMMA_SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructField("position", T.IntegerType()),
-                             T.StructField("word", T.StringType()), T.StructField("lemma", T.StringType())])
+    return topic_shares(model, docs).select("id", F.posexplode("shares").alias("_t", "gamma")).select(
+        "id", (F.col("_t") + 1).cast("int").alias("topic"), "gamma")
 
 
 def dense_matrix(weights: DataFrame, index: DataFrame, value: str = "weight") -> DataFrame:

@@ -22,7 +22,7 @@ from ..operators import metrics
 from ..operators.encoding import factor_levels
 from ..operators.households import SCALED_COLUMNS, TERM_NAMES_37
 from ..sources.tables import read_table, write_csv_table
-from ..session import work_folder
+from ..session import cut_lineage, work_folder
 from .household_models import (_forest_regressor, _linear, _logit_fit, fit_forest_classifier, prepare_for_scoring,
                                tables, tree_inputs)
 
@@ -92,7 +92,7 @@ def household_submission(spark: SparkSession, folder: str, output_path: str | No
     models = fit_delivery_models(spark, folder, classifier_trees, regressor_trees)
     scored = models.score(read_table(spark, folder, "households_score"))
     template = read_table(spark, folder, "submission_template").select("id")
-    filled = template.join(scored.select("id", "classification_model", "regression_model"), "id", "left")
+    filled = cut_lineage(template.join(scored.select("id", "classification_model", "regression_model"), "id", "left"))
     out = output_path or work_folder(spark, "submission") + "/submission.csv"
     write_csv_table(filled, out)
     return filled

@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import LATIN_EXPANSIONS
+from ..models import authors
+from ..models.lda import fit_lda
 from ..operators import topics, words
+from ..operators.sampling import train_test_split
 from ..session import cut_lineage, work_folder
 from ..sources.ingest import clean_posts, ingest_posts
 from ..sources.tables import read_table, table_path
@@ -147,6 +150,13 @@ def word_author_activity(spark: SparkSession, folder: str) -> DataFrame:
     return words.activity_models(_shares(spark, folder), author_post_counts(spark, folder))
 
 
+def post_author_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """The likeliest author of every post, learned from an exact four fifths of the posts; ``sample`` tells which."""
+    split = cut_lineage(train_test_split(posts(spark, folder)))
+    model = authors.fit_authors(split.where("sample = 'train'"))
+    return authors.likeliest_author(model, split).select("id", "name", "sample", "predicted_name", "probability")
+
+
 def significant_words(spark: SparkSession, folder: str, k: int = 12) -> DataFrame:
     return words.significant_words(cut_lineage(words.per_word_glm(_shares(spark, folder))), k)
 
@@ -233,44 +243,53 @@ def doc_term_grid(spark: SparkSession, folder: str) -> DataFrame:
     return topics.doc_term_grid(_quantized(t), t.index)
 
 
-@dataclass
-class TopicFit:
-    model: object
-    docs: DataFrame
-    index: DataFrame
-    vocabulary: DataFrame
+# Folders of fitted topics by application, input rows, number of topics and seed.
+_FITTED_TOPICS: dict[tuple, str] = {}
 
 
-def fit_topics(spark: SparkSession, folder: str, k: int = 3, seed: int = 666) -> TopicFit:
-    """Quantized documents written once (lineage cut), then LDA fitted on them."""
-    t = term_tables(spark, folder)
-    n_terms = t.vocabulary.count()
-    index = cut_lineage(t.index)
-    docs = cut_lineage(topics.lda_documents(_quantized(t), index, n_terms))
-    model = topics.fit_lda(docs, k=k, seed=seed)
-    return TopicFit(model, docs, index, t.vocabulary)
+def fitted_topics(spark: SparkSession, folder: str, k: int = 3, seed: int = 666) -> str:
+    """The folder that holds the posts' topic model as tables: ``topic_terms``, ``document_topics`` and ``vocabulary``.
+
+    Jobs of one application share it for as long as a checksum finds the same rows in the input tables.
+    """
+    inputs = [read_table(spark, folder, name) for name in ("posts", "stopwords", "lemma_lexicon")]
+    checksum = F.sum(F.xxhash64("*").cast("decimal(38,0)"))
+    key = (spark.sparkContext.applicationId, k, seed, *(tuple(t.agg(F.count("*"), checksum).first()) for t in inputs))
+    if key not in _FITTED_TOPICS:
+        out = work_folder(spark, "topics")
+        t = term_tables(spark, folder)
+        t.vocabulary.write.parquet(f"{out}/vocabulary.parquet")
+        index = topics.vocabulary_index(spark.read.parquet(f"{out}/vocabulary.parquet"))
+        docs = cut_lineage(topics.lda_documents(_quantized(t), index))
+        model = fit_lda(docs, index.count(), k, seed)
+        topics.topic_terms(model, index).write.parquet(f"{out}/topic_terms.parquet")
+        topics.document_topics(model, docs).write.parquet(f"{out}/document_topics.parquet")
+        _FITTED_TOPICS[key] = out
+    return _FITTED_TOPICS[key]
 
 
 def lda_topic_terms(spark: SparkSession, folder: str) -> DataFrame:
-    f = fit_topics(spark, folder)
-    return topics.topic_terms(f.model, f.index)
+    return read_table(spark, fitted_topics(spark, folder), "topic_terms")
 
 
 def topic_top_terms(spark: SparkSession, folder: str) -> DataFrame:
-    f = fit_topics(spark, folder)
-    return topics.top_terms_per_topic(topics.topic_terms(f.model, f.index))
+    return topics.top_terms_per_topic(lda_topic_terms(spark, folder))
 
 
 def document_topics(spark: SparkSession, folder: str) -> DataFrame:
-    f = fit_topics(spark, folder)
-    return topics.document_topics(f.model, f.docs)
+    return read_table(spark, fitted_topics(spark, folder), "document_topics")
+
+
+def author_topic_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Which author writes about which topic: mean topic proportions of each author's posts."""
+    names = posts(spark, folder).select("id", "name")
+    return document_topics(spark, folder).join(names, "id").groupBy("name", "topic").agg(
+        F.count("*").alias("n_posts"), F.avg("gamma").alias("share"))
 
 
 def post_topics(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
     """End to end topic job: writes topic-term, document-topic and vocabulary tables; returns top terms."""
-    out = output_folder or work_folder(spark, "post_topics")
-    f = fit_topics(spark, folder)
-    topics.topic_terms(f.model, f.index).write.parquet(f"{out}/topic_terms.parquet")
-    topics.document_topics(f.model, f.docs).write.parquet(f"{out}/document_topics.parquet")
-    f.vocabulary.write.parquet(f"{out}/vocabulary.parquet")
-    return topics.top_terms_per_topic(spark.read.parquet(f"{out}/topic_terms.parquet"))
+    out, fitted = output_folder or work_folder(spark, "post_topics"), fitted_topics(spark, folder)
+    for name in ("topic_terms", "document_topics", "vocabulary"):
+        read_table(spark, fitted, name).write.parquet(f"{out}/{name}.parquet")
+    return topics.top_terms_per_topic(read_table(spark, out, "topic_terms"))

@@ -6,11 +6,13 @@ import math
 import unicodedata
 from collections import Counter
 
+import numpy as np
 import pytest
 import regex
 from pyspark.sql import functions as F
 
 from sondeo.functions.text import LINK_NOISE, WORD_PATTERN
+from sondeo.models import lda
 from sondeo.operators import topics, words
 from sondeo.operators.ranking import holm_adjust, top_k_with_ties
 from sondeo.plans import post_jobs as P
@@ -161,30 +163,43 @@ def test_tf_idf_and_quantize_golden(spark):
 
 
 def test_lda_recovers_planted_topics(spark):
-    from pyspark.ml.linalg import Vectors, VectorUDT
-    from pyspark.sql import types as T
-
-    docs = []
-    for g in range(3):
-        for d in range(30):
-            idx = [g * 4 + j for j in range(4)]
-            docs.append((f"g{g}d{d}", Vectors.sparse(12, idx, [5.0, 4.0, 3.0, 2.0])))
-    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("features", VectorUDT())])
-    df = spark.createDataFrame(docs, schema)
-    model = topics.fit_lda(df, k=3, seed=666, max_iter=50)
-    index = spark.createDataFrame([(f"t{i}", i) for i in range(12)], "term string, index int")
-    beta = topics.topic_terms(model, index)
-    sums = beta.groupBy("topic").agg(F.sum("beta").alias("s")).collect()
-    assert all(abs(r.s - 1) < 1e-6 for r in sums)
-    gamma = topics.document_topics(model, df)
-    g_sums = gamma.groupBy("id").agg(F.sum("gamma").alias("s")).collect()
-    assert all(abs(r.s - 1) < 1e-6 for r in g_sums)
-    dominant = gamma.withColumn("r", F.row_number().over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.partitionBy("id").orderBy(F.col("gamma").desc())))
-    top = {r.id: r.topic for r in dominant.where("r = 1").collect()}
-    for g in range(3):
-        assert len({top[f"g{g}d{d}"] for d in range(30)}) == 1
-    assert len({top[f"g{g}d0"] for g in range(3)}) == 3
+    # Every topic has four terms of its own; documents hold one topic mainly, and the last term is everywhere.
+    rng, docs = np.random.default_rng(8), []
+    for i in range(150):
+        shares = np.full(3, 0.1)
+        shares[i % 3] = 0.8
+        counts = np.append(rng.multinomial(60, np.repeat(shares, 4) / 4), 5)
+        docs.append((f"d{i}", np.flatnonzero(counts).tolist(), counts[counts > 0].astype(float).tolist()))
+    table = spark.createDataFrame(docs, "id string, indices array<int>, counts array<double>").repartition(5).cache()
+    model = lda.fit_lda(table, 13)
+    own = {tuple(sorted(np.argsort(-beta[:12])[:4] // 4)) for beta in model.terms}
+    assert own == {(0,) * 4, (1,) * 4, (2,) * 4}
+    index = spark.createDataFrame([(f"t{i}", i) for i in range(13)], "term string, index int")
+    assert all(abs(r[1] - 1) < 1e-9 for r in topics.topic_terms(model, index).groupBy("topic").agg(F.sum("beta")).collect())
+    gamma = {}
+    for r in topics.document_topics(model, table).collect():
+        gamma.setdefault(r.id, {})[r.topic] = r.gamma
+    assert all(abs(sum(g.values()) - 1) < 1e-9 for g in gamma.values())
+    main = {i: max(gamma[f"d{i}"], key=gamma[f"d{i}"].get) for i in range(150)}
+    assert len({(i % 3, topic) for i, topic in main.items()}) == 3
+    assert np.mean([gamma[f"d{i}"][main[i]] for i in range(150)]) > 0.75
+
+
+def test_digamma():
+    assert np.allclose(lda.digamma(np.array([1.0, 0.5, 10.0, 1e-3])), [-0.5772156649, -1.9635100260, 2.2517525890, -1000.5755719318])
+
+
+def test_topic_jobs_share_one_model(spark, sf001):
+    first = P.fitted_topics(spark, sf001)
+    profile = P.author_topic_profile(spark, sf001).collect()
+    assert P.fitted_topics(spark, sf001) == first
+    documents = P.document_topics(spark, sf001).select("id").distinct().count()
+    assert sum(r.n_posts for r in profile if r.topic == 1) == documents
+    shares = {}
+    for r in profile:
+        shares.setdefault(r["name"], []).append(r.share)
+    assert all(len(s) == 3 and abs(sum(s) - 1) < 1e-6 for s in shares.values())
+    assert max(max(s) for s in shares.values()) > 0.4  # authors lean towards a theme
 
 
 def test_long_stopword_list_takes_the_join_path(spark, monkeypatch):
