@@ -123,21 +123,38 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_pieces: int = GROUP_PIEC
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity``.
 
     Sequences are gapless from offset 0 and hold at most ``capacity`` ids. Groups hold about
-    ``group_pieces`` pieces at any input size; each leaves about one sequence part empty.
+    ``group_pieces`` pieces at any input size. What lies in the last, part-filled sequence of each is packed
+    again with that of other groups, until one is left. Only pieces that carry their ``ids``
+    are packed once, since every further round would write all ids again.
     """
     ship_package(pieces.sparkSession)
     pieces = stored(pieces, "pieces")
-    groups = max(1, -(-pieces.count() // group_pieces))
-    key = F.xxhash64("doc_id", "piece", "ids_crc32", F.monotonically_increasing_id())
-    schema = pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
+    again, first_group, done = "ids" not in pieces.columns, 0, None
+    places = pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long"), "_last": F.lit(False)}).schema
 
     def place(key: tuple, rows: pa.Table) -> pa.Table:
-        sequence, offset = best_two_fit(rows["length"].to_numpy(), capacity)
+        length = rows["length"].to_numpy()
+        sequence, offset = best_two_fit(length, capacity)
+        last = (sequence == sequence.max()) & (length[sequence == sequence.max()].sum() < capacity)
+        columns = {"sequence_id": (key[0].as_py() << 32) + sequence, "offset": offset, "_last": last}
         rows = rows.drop_columns(["packing_group"])
-        return rows.append_column("sequence_id", pa.array((key[0].as_py() << 32) + sequence)).append_column("offset", pa.array(offset))
-
-    return (pieces.withColumn("packing_group", F.pmod(key, F.lit(groups)))
-            .groupBy("packing_group").applyInArrow(place, schema))
+        for name, values in columns.items():
+            rows = rows.append_column(name, pa.array(values))
+        return rows
+
+    while True:
+        groups = max(1, -(-pieces.count() // group_pieces))
+        key = F.xxhash64("doc_id", "piece", "ids_crc32", F.monotonically_increasing_id())
+        packed = (pieces.withColumn("packing_group", F.pmod(key, F.lit(groups)) + first_group)
+                  .groupBy("packing_group").applyInArrow(place, places))
+        if not again or groups == 1:
+            packed = packed.drop("_last")
+            return packed if done is None else done.unionByName(packed)
+        packed = stored(packed, "packed")
+        settled = packed.where("not _last").drop("_last")
+        done = settled if done is None else done.unionByName(settled)
+        pieces = packed.where("_last").drop("sequence_id", "offset", "_last")
+        first_group, group_pieces = first_group + groups, 2 * group_pieces
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,3 +54,17 @@ def test_documents(spark, rows):
         assert r.start == 2048 * r.piece and len(r.ids) == 4 * r.length
         found.setdefault(r.doc_id, []).extend(np.frombuffer(r.ids, "<u4").tolist())
     assert found == {i: sum(v, []) for i, v in want.items()}
+
+
+def test_groups_share_their_last_sequences(spark):
+    lengths = np.random.default_rng(2).integers(5, 40, 3000).tolist()
+    pieces = spark.createDataFrame([(i, 0, 0, n, i) for i, n in enumerate(lengths)], packing.PIECES)
+    got = packing.pack(pieces, capacity=512, group_pieces=100).collect()
+    assert sorted(r.doc_id for r in got) == list(range(3000))
+    held = {}
+    for r in got:
+        held.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    for own in held.values():
+        own.sort()
+        assert [o for o, _ in own] == [sum(n for _, n in own[:i]) for i in range(len(own))] and sum(own[-1]) <= 512
+    assert len(held) <= -(-sum(lengths) // 512) + 1
