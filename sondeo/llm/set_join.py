@@ -3,8 +3,9 @@
 Equal sets are one. Shingles are ordered from rare to frequent, and an index lists, for every
 shingle, the sets that hold it among their first ones: two sets as alike as the threshold must
 meet there several times. Most lists belong to a family of similar sets, whose members are
-compared with one another; where a list joins different families, only blocks of sets with
-fitting sizes meet, at positions that still allow enough common shingles.
+compared with one another; where a short list joins different families, only blocks of sets with
+fitting sizes meet, at positions that still allow enough common shingles. The sets of a long list,
+such as that of a common passage, are compared like a family, block by block of sizes.
 
 Inside a family a set's answers, its common shingles with all others, are derived from those
 of a similar set: the counts of shingles that only one of the two holds are added or taken off.
@@ -28,9 +29,10 @@ from .stores import added, read_table, stored
 from .words import shingle_sets
 
 SKETCH_BITS = 20
-SENT_LISTS = 500_000  # more index lists than this are joined by a shuffle
+LONG_LIST = 16  # sets in an index list from which on they are compared in tiles, not paired
 TILE_SETS = 1024
 TILE_SHINGLES = 1 << 19
+TABLE_BYTES = 1 << 25
 
 
 def frequency_levels(documents: DataFrame, k: int) -> np.ndarray:
@@ -97,38 +99,40 @@ def family_links(nodes: np.ndarray, sets: list[np.ndarray], right: int, percent:
     token, owner = column[token[kept]], owner[kept]
     theirs = np.arange(right, len(sets)) if right else np.arange(len(sets))
     theirs = theirs[np.argsort(size[theirs], kind="stable")]
-    place = np.full(len(sets), -1)
-    place[theirs] = np.arange(len(theirs))
-    holds = np.zeros((int(shared.sum()), len(theirs)), np.uint8)
-    inside = place[owner] >= 0
-    holds[token[inside], place[owner[inside]]] = 1
     first = np.searchsorted(owner, np.arange(len(sets) + 1))
-    their_size = size[theirs]
     mine = np.arange(right) if right else np.arange(len(sets))
     # The set whose shingles are most frequent here stands for the family.
     weight = np.bincount(owner, count[shared][token], len(sets)) / np.maximum(size, 1)
     leader = int(mine[np.argmax(weight[mine])])
     leading = token[first[leader]:first[leader + 1]]
-    answers = holds[leading].sum(0, dtype=np.int32)
-    in_leader = np.zeros(len(holds), bool)
+    in_leader = np.zeros(int(shared.sum()), bool)
     in_leader[leading] = True
-    out_a, out_b = [], []
-    for x in mine:
-        lo = np.searchsorted(their_size, least_common(int(size[x]), percent))
-        hi = np.searchsorted(their_size, size[x] * 100 // percent, "right")
-        own = token[first[x]:first[x + 1]]
-        extra = own[~in_leader[own]]
-        n_missing = len(leading) - (len(own) - len(extra))
-        if len(extra) + n_missing < len(own):
-            absent = in_leader.copy()
-            absent[own] = False
-            common = answers[lo:hi] + holds[extra, lo:hi].sum(0, dtype=np.int32) - holds[np.flatnonzero(absent), lo:hi].sum(0, dtype=np.int32)
-        else:
-            common = holds[own, lo:hi].sum(0, dtype=np.int32)
-        linked = theirs[lo:hi][100 * common >= percent * (size[x] + their_size[lo:hi] - common)]
-        linked = linked[linked != x]
-        out_a.append(np.full(len(linked), x))
-        out_b.append(linked)
+    out_a, out_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    width = max(1, TABLE_BYTES // max(1, len(in_leader)))
+    for some in (theirs[k:k + width] for k in range(0, len(theirs), width)):
+        place = np.full(len(sets), -1)
+        place[some] = np.arange(len(some))
+        holds = np.zeros((len(in_leader), len(some)), np.uint8)
+        inside = place[owner] >= 0
+        holds[token[inside], place[owner[inside]]] = 1
+        answers = holds[leading].sum(0, dtype=np.int32)
+        their_size = size[some]
+        low = np.searchsorted(their_size, -(-size[mine] * percent // 100))
+        high = np.searchsorted(their_size, size[mine] * 100 // percent, "right")
+        for x, lo, hi in zip(mine[low < high], low[low < high], high[low < high]):
+            own = token[first[x]:first[x + 1]]
+            extra = own[~in_leader[own]]
+            n_missing = len(leading) - (len(own) - len(extra))
+            if len(extra) + n_missing < len(own):
+                absent = in_leader.copy()
+                absent[own] = False
+                common = answers[lo:hi] + holds[extra, lo:hi].sum(0, dtype=np.int32) - holds[np.flatnonzero(absent), lo:hi].sum(0, dtype=np.int32)
+            else:
+                common = holds[own, lo:hi].sum(0, dtype=np.int32)
+            linked = some[lo:hi][100 * common >= percent * (size[x] + their_size[lo:hi] - common)]
+            linked = linked[linked != x]
+            out_a.append(np.full(len(linked), x))
+            out_b.append(linked)
     return np.concatenate(out_a), np.concatenate(out_b)
 
 
@@ -152,13 +156,33 @@ def between_families(met: DataFrame, percent: int, rounds: int = 3) -> DataFrame
     return stored(met, "mixed_meetings")
 
 
+def size_block(percent: int) -> Column:
+    """Sets that link are in the same block of sizes or in neighbouring ones."""
+    return F.floor(F.log("n") / F.lit(float(np.log(100 / percent)))).cast("int")
+
+
+def long_lists(met: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """(family, node) for the sets of all long index lists, and the entries of the other lists.
+
+    Lists with the same first set, such as those of one passage, make one family for each block of
+    sizes. Two sets that share a long list are compared there; any others meet in short lists alone.
+    """
+    length = stored(met.groupBy("token").agg(F.count("*").alias("sets"), F.min("node").alias("opener"))
+                    .where(F.col("sets") > LONG_LIST).select("token", "opener"), "long_lists")
+    side = checked_broadcast(length)[0]
+    block = F.explode(F.array(size_block(percent), size_block(percent) - 1)).alias("block")
+    together = (met.join(side, "token").select("opener", "node", "n").distinct().select("opener", "node", block)
+                .select(F.xxhash64("opener", "block", F.lit("list")).alias("family"), "node"))
+    return together, met.join(side, "token", "left_anti")
+
+
 def meetings_across(met: DataFrame, percent: int) -> DataFrame:
     """(x, y, n) for every index list where sets x and y of different families meet and may link; n is x's size, the smaller one.
 
     Lists are cut into blocks by size. A set meets only its own block and the next, and only at
     positions after which enough common shingles can follow.
     """
-    met = met.withColumn("block", F.floor(F.log("n") / F.lit(float(np.log(100 / percent)))).cast("int"))
+    met = met.withColumn("block", size_block(percent))
     a, b = met.alias("a"), met.withColumn("block", F.explode(F.array(F.col("block"), F.col("block") - 1))).alias("b")
     needed = F.ceil((F.col("a.n") + F.col("b.n")) * percent / (100 + percent) - 1e-9)
     fits = ((F.col("a.family") != F.col("b.family")) & (F.struct("a.n", "a.node") < F.struct("b.n", "b.node"))
@@ -221,7 +245,8 @@ def document_groups(documents: DataFrame, k: int = 5, percent: int = 80) -> Data
     entries = rows.where("node is not null").select("node", F.col("n_shingles").alias("n"), F.posexplode("head").alias("at", "token"))
     lists = stored(entries.groupBy("token").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
                    .where("leader < last").select("token", "leader"), "shingle_lists")
-    met = stored(entries.join(checked_broadcast(lists, SENT_LISTS)[0], "token").distinct(), "shingle_meetings")
+    # The lists grow with the input, so they are never broadcast.
+    met = stored(entries.join(lists.hint("merge"), "token").distinct(), "shingle_meetings")
 
     # Sets that meet the same leader often enough to be similar are one family.
     votes = met.groupBy("node", "n", "leader").count().where(F.col("count") >= 1 + F.floor(F.col("n") / 16))
@@ -237,13 +262,16 @@ def document_groups(documents: DataFrame, k: int = 5, percent: int = 80) -> Data
     families = stored(placed.select("node", "family").distinct(), "families")
     together = stored(families.groupBy("family").count().where("count > 1").select("family"), "families")
     families = families.join(checked_broadcast(together)[0], "family", "left_semi")
-    pairs = (meetings_across(between_families(placed, percent), percent)
+    together, short = long_lists(between_families(placed, percent), percent)
+    pairs = (meetings_across(short, percent)
              .groupBy("x", "y", "n").count().where(F.col("count") >= 1 + F.floor(F.col("n") / 16)))
     first_ids = stored(rows.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n")), "set_ids")
-    compared = stored(families.select("family", "node").unionByName(gathered(pairs, first_ids)), "compared_sets")
+    compared = stored(families.select("family", "node").unionByName(together).unionByName(gathered(pairs, first_ids)), "compared_sets")
+    tiles = stored(compared.join(first_ids, "node").groupBy("family").agg(tile_count().alias("tiles"), F.count("*").alias("sets"))
+                   .where("sets > 1").select("family", "tiles"), "tiles")
+    compared = stored(compared.join(tiles, "family"), "compared_sets")
     members = compared.join(first_ids, "node")
-    tiles = members.groupBy("family").agg(tile_count().alias("tiles"))
     wanted = stored(members.select("node", "first_id").distinct(), "wanted_sets")
     ids = checked_broadcast(wanted.select("first_id").distinct())[0]
 
@@ -256,7 +284,7 @@ def document_groups(documents: DataFrame, k: int = 5, percent: int = 80) -> Data
     sets = stored(documents.join(ids, documents["doc_id"].eqNullSafe(ids["first_id"]), "left_semi").select("text")
                   .mapInArrow(full, "node long, keys binary"), "full_sets")
     own_tile = F.pmod(F.xxhash64("node"), "tiles").cast("int")
-    dealt = (compared.join(tiles, "family").join(sets, "node").withColumn("tile", own_tile)
+    dealt = (compared.join(sets, "node").withColumn("tile", own_tile)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
              .select("family", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile", "node", "keys"))
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 # All of ASCII but digits and letters.
@@ -54,15 +54,29 @@ class Words:
     end: np.ndarray
 
 
-_tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-
-
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    size = 1 << max(20, int(n - 1).bit_length())
-    if size not in _tables:
-        _tables.clear()
-        _tables[size] = _powers(_POWER, size), _powers(_INVERSE, size)
-    return _tables[size]
+PIECE_BYTES = 1 << 18
+_UP, _DOWN = _powers(_POWER, PIECE_BYTES), _powers(_INVERSE, PIECE_BYTES)
+
+
+def _word_codes(raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The sum of byte codes times powers for each word, a piece of text at a time, so that long texts need little memory."""
+    out, lo = np.empty(len(start), np.uint64), 0
+    while lo < len(start):
+        base = start[lo]
+        hi = int(np.searchsorted(end, base + PIECE_BYTES, "right"))
+        if hi > lo:
+            piece = _BYTE_CODE[raw[base:end[hi - 1]]]
+            piece *= _UP[:len(piece)]
+            summed = np.concatenate([np.zeros(1, np.uint64), np.cumsum(piece, dtype=np.uint64)])
+            out[lo:hi] = (summed[end[lo:hi] - base] - summed[start[lo:hi] - base]) * _DOWN[start[lo:hi] - base]
+        else:  # one word longer than a piece
+            hi, total = lo + 1, 0
+            for at in range(base, end[lo], PIECE_BYTES):
+                piece = _BYTE_CODE[raw[at:min(at + PIECE_BYTES, end[lo])]]
+                total += int((piece * _UP[:len(piece)]).sum(dtype=np.uint64)) * pow(_POWER, int(at - base), 2**64)
+            out[lo] = total % 2**64
+        lo = hi
+    return out
 
 
 def release_memory() -> None:
@@ -114,10 +128,7 @@ def words_of(raw: np.ndarray, at: np.ndarray, separators: np.ndarray = _SPACE) -
     before = cuts[cuts > 0] - 1
     ends[before] = letter[before]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    power, inverse = _power_tables(len(raw))
-    summed = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(_BYTE_CODE[raw] * power[:len(raw)], out=summed[1:])
-    codes = (summed[end] - summed[start]) * inverse[start] + (end - start).astype(np.uint64)
+    codes = _word_codes(raw, start, end) + (end - start).astype(np.uint64)
     return Words(mixed(codes), np.searchsorted(start, at), start, end)
 
 

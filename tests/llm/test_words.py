@@ -50,3 +50,13 @@ def test_sets_are_sorted_distinct_and_sliced_arrays_work():
     assert [len(got[i]) for i in range(5)] == [2, 0, 0, 5, 1]
     assert all((np.diff(v.astype(object)) > 0).all() for v in got.values() if len(v) > 1)
     assert got[0][0] in got[3] or got[0][1] in got[3]
+
+
+def test_hashes_do_not_depend_on_pieces(monkeypatch):
+    rng = np.random.default_rng(1)
+    text = " ".join("".join(rng.choice(list("abcé"), n)) for n in rng.choice([1, 3, 7, 8, 9, 40], 200))
+    raw = np.frombuffer(text.encode(), np.uint8)
+    whole = words.words_of(raw, np.array([0, len(raw)])).hashes
+    for size in (1, 8, 64):
+        monkeypatch.setattr(words, "PIECE_BYTES", size)
+        assert (words.words_of(raw, np.array([0, len(raw)])).hashes == whole).all()
