@@ -30,6 +30,7 @@ from .words import shingle_sets
 
 SKETCH_BITS = 20
 LONG_LIST = 16  # sets in an index list from which on they are compared in tiles, not paired
+SENT_PLACES = 500_000
 TILE_SETS = 1024
 TILE_SHINGLES = 1 << 19
 TABLE_BYTES = 1 << 25
@@ -284,9 +285,10 @@ def document_groups(documents: DataFrame, k: int = 5, percent: int = 80) -> Data
     sets = stored(documents.join(ids, documents["doc_id"].eqNullSafe(ids["first_id"]), "left_semi").select("text")
                   .mapInArrow(full, "node long, keys binary"), "full_sets")
     own_tile = F.pmod(F.xxhash64("node"), "tiles").cast("int")
-    dealt = (compared.join(sets, "node").withColumn("tile", own_tile)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-             .select("family", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile", "node", "keys"))
+    # The places go to the sets where they fit in memory, so that whole sets are shuffled only once.
+    places = stored(compared.withColumn("tile", own_tile).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+                    .select("family", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile", "node"), "tile_places")
+    dealt = sets.join(checked_broadcast(places, SENT_PLACES)[0], "node")
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         node, tile = table["node"].to_numpy(), table["tile"].to_numpy()
