@@ -17,11 +17,14 @@ from ..sources.tables import SCHEMAS, read_table
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of the rows of ``<folder>/<name>.parquet`` files, with the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream of the rows of ``<folder>/<name>*.parquet``, with the table's declared schema.
+
+    Each may be one file or, as Spark writes tables, a folder of part files.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def score_household_stream(spark: SparkSession, stream: DataFrame, models, output_folder: str):

@@ -48,3 +48,17 @@ def test_household_stream_scores_each_id_once_across_restarts(spark, sf0001, scr
     shutil.copy(os.path.join(sf0001, "households_score.parquet"), os.path.join(src, "households_score_again.parquet"))
     streams.score_household_stream(spark, streams.table_stream(spark, src, "households_score"), models, out).awaitTermination()
     assert spark.read.parquet(f"{out}/scores").count() == n_ids
+
+
+def test_streams_read_tables_stored_as_folders_of_part_files(spark, scratch):
+    from sondeo.sources.tables import POST_SCHEMA, STOPWORD_SCHEMA
+
+    rows = [(str(i), f"author{i % 3}", "pan queso pan") for i in range(12)]
+    spark.createDataFrame(rows, POST_SCHEMA).repartition(3).write.parquet(f"{scratch}/in/posts.parquet")
+    spark.createDataFrame([("de", "es")], STOPWORD_SCHEMA).write.parquet(f"{scratch}/in/stopwords.parquet")
+    counts = {(r["name"], r["word"]): r["n"] for r in streams.post_word_count_stream(spark, f"{scratch}/in", f"{scratch}/out").collect()}
+    assert counts == {(f"author{a}", w): n for a in range(3) for w, n in (("pan", 8), ("queso", 4))}
+    # a further part of the same table arrives: only its posts are added
+    spark.createDataFrame([("12", "author0", "queso")], POST_SCHEMA).write.mode("append").parquet(f"{scratch}/in/posts.parquet")
+    again = {(r["name"], r["word"]): r["n"] for r in streams.post_word_count_stream(spark, f"{scratch}/in", f"{scratch}/out").collect()}
+    assert again == counts | {("author0", "queso"): 5}
