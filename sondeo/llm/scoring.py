@@ -9,7 +9,8 @@ two-way choices: the words of a class are the leaves of a tree, and at each node
 before, the word before that (skip) and the pair of both shift the odds that the word counts
 give. So any two words of a class can be told apart by their context. Workers update the
 weights by gradient steps on their own documents, and after each round the updates are
-averaged. Both weight tables double whenever the training tokens grow fourfold. Frequent words
+averaged. Both weight tables double whenever the training tokens grow fourfold; they travel in
+slices of one size, so that no program but the workers ever holds them whole. Frequent words
 go to every task; the others share one leaf of their class, divided by their joined counts.
 """
 
@@ -20,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,7 @@ FEATURES = 5
 WORD_FEATURES = 3
 SHARED_WORDS = 1_000_000
 END = np.uint64(0x0E0D0E0D0E0D0E0D)
+SLICE = 1 << 20
 _STEP = 8192
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
@@ -93,25 +95,44 @@ def log_softmax(score: np.ndarray) -> np.ndarray:
 
 
 def summed_rows(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    out = weights[features[:, 0]]
+    out = weights.take(features[:, 0], 0)
     for k in range(1, FEATURES):
-        out += weights[features[:, k]]
+        out += weights.take(features[:, k], 0)
     return out
 
 
+def sums_by_key(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``keys`` in ascending order, and the sum of each one's ``rows``."""
+    order = np.argsort(keys, kind="stable")
+    heads = np.flatnonzero(np.concatenate([[True], keys[order[1:]] != keys[order[:-1]]]))
+    size = np.diff(heads, append=len(keys))
+    sums = rows.take(order[heads], 0)
+    for k in range(1, 8):  # most keys have few rows, which are added for all keys at once
+        some = np.flatnonzero((size > k) & (size <= 8))
+        sums[some] += rows.take(order[heads[some] + k], 0)
+    for i in np.flatnonzero(size > 8):
+        sums[i] = rows.take(order[heads[i]:heads[i] + size[i]], 0).sum(0)
+    return keys[order[heads]], sums
+
+
 def gradient_steps(weights: np.ndarray, speed: np.ndarray, features: np.ndarray, classes: np.ndarray, rate: float) -> None:
     """Adaptive steps up the likelihood of ``classes``, a few thousand tokens at a time."""
     for lo in range(0, len(classes), _STEP):
         own, gold = features[lo:lo + _STEP], classes[lo:lo + _STEP]
-        off = -np.exp(log_softmax(summed_rows(weights, own)))
+        off = summed_rows(weights, own)
+        off -= off.max(1, keepdims=True)
+        np.exp(off, out=off)
+        off /= -off.sum(1, keepdims=True)
         off[np.arange(len(gold)), gold] += 1
         for column in own.T.astype(np.uint16 if len(weights) <= 1 << 16 else np.uint32):  # short keys sort fastest
-            order = np.argsort(column, kind="stable")
-            heads = np.flatnonzero(np.concatenate([[True], column[order][1:] != column[order][:-1]]))
-            rows = column[order[heads]]
-            step = np.add.reduceat(off[order], heads, axis=0)
-            speed[rows] += step * step
-            weights[rows] += rate * step / np.sqrt(speed[rows])
+            rows, step = sums_by_key(column, off)
+            fast = speed.take(rows, 0)
+            fast += step * step
+            speed[rows] = fast
+            step *= np.float32(rate)
+            step /= np.sqrt(fast, out=fast)
+            step += weights.take(rows, 0)
+            weights[rows] = step
 
 
 @dataclass
@@ -162,14 +183,23 @@ def choice_cells(histories: np.ndarray, token: np.ndarray, node: np.ndarray, siz
     return (key >> np.uint64(65 - int(size).bit_length())).astype(np.int64)
 
 
+def choice_scores(weights: np.ndarray, tree: WordTree, cells: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """Log odds for the later half at every choice."""
+    own = weights.take(cells)
+    return tree.odds[node] + own[:, 0] + own[:, 1] + own[:, 2]
+
+
 def choice_steps(weights: np.ndarray, speed: np.ndarray, slope: np.ndarray, tree: WordTree, histories: np.ndarray,
                  classes: np.ndarray, leaves: np.ndarray, rate: float) -> None:
     """Adaptive steps up the likelihood of the words within their classes; ``slope`` is all zeros before and after."""
     for lo in range(0, len(classes), _STEP):
         token, node, later = tree.choices(classes[lo:lo + _STEP], leaves[lo:lo + _STEP])
         cells = choice_cells(histories[lo:lo + _STEP], token, node, len(weights))
-        off = later - 1 / (1 + np.exp(-(tree.odds[node] + weights[cells].sum(1))))
-        np.add.at(slope, cells.ravel(), np.repeat(off.astype(np.float32), WORD_FEATURES))
+        off = later - 1 / (1 + np.exp(-choice_scores(weights, tree, cells, node)))
+        # In ascending order, since large tables are read and written much faster that way.
+        cells = np.sort((cells << 24 | np.arange(len(cells))[:, None]).ravel())
+        own, cells = off.astype(np.float32).take(cells & 0xFFFFFF), cells >> 24
+        np.add.at(slope, cells, own)
         step = slope[cells]  # equal for equal cells, so that each cell is written one value
         slope[cells] = 0
         fast = speed[cells] + step * step
@@ -183,8 +213,9 @@ def choice_logs(weights: np.ndarray, tree: WordTree, histories: np.ndarray, clas
     for lo in range(0, len(classes), _STEP):
         own = classes[lo:lo + _STEP]
         token, node, later = tree.choices(own, leaves[lo:lo + _STEP])
-        score = tree.odds[node] + weights[choice_cells(histories[lo:lo + _STEP], token, node, len(weights))].sum(1)
-        out.append(np.bincount(token, -np.logaddexp(0, np.where(later, -score, score)), len(own)))
+        score = choice_scores(weights, tree, choice_cells(histories[lo:lo + _STEP], token, node, len(weights)), node)
+        wrong = np.where(later, -score, score)
+        out.append(np.bincount(token, -np.maximum(wrong, 0) - np.log(1 + np.exp(-np.abs(wrong))), len(own)))
     return np.concatenate(out)
 
 
@@ -292,22 +323,25 @@ def word_table(counts: DataFrame, shared_words: int = SHARED_WORDS) -> tuple[Wor
                      first[1:] - 1, np.log10(np.maximum(rest, 0.5)), WordTree.of(sizes[order], first)), least
 
 
-def trained_weights(training: DataFrame, table, rounds: int = 3, rate: float = 0.3) -> np.ndarray:
+def trained_weights(training: DataFrame, table, rounds: int = 3, rate: float = 0.3) -> list[Broadcast]:
     """Weights after one pass over all training documents, averaged over the workers after each part of it.
 
-    The first of the two tables is for classes, the second for words within their class.
+    They come in slices for ``whole_weights``. The first of the two tables is for classes, the
+    second for words within their class.
     """
-    spark = training.sparkSession
+    context = training.sparkSession.sparkContext
     rows = table_rows(table.value.total)
-    weights = np.zeros((2, rows * CLASSES), np.float32)
+    size = min(SLICE, 2 * rows * CLASSES)
+    zeros = context.broadcast(np.zeros(size, np.float32))
+    weights = [zeros] * (2 * rows * CLASSES // size)
     part = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(rounds))
     # Every task sends whole tables, so there are no more tasks than can run at once.
-    training = training.coalesce(max(1, spark.sparkContext.defaultParallelism))
+    training = training.coalesce(max(1, context.defaultParallelism))
     for number in range(rounds):
-        start = spark.sparkContext.broadcast(weights)
+        start = list(weights)
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, speed, seen = start.value.copy(), np.ones((2, rows * CLASSES), np.float32), 0
+            own, speed, seen = whole_weights(start), np.ones((2, rows * CLASSES), np.float32), 0
             slope, known = np.zeros(rows * CLASSES, np.float32), table.value
             for batch in batches:
                 for _, _, raw, at in text_slices(batch.column(0)):
@@ -317,19 +351,28 @@ def trained_weights(training: DataFrame, table, rounds: int = 3, rate: float = 0
                     choice_steps(own[1], speed[1], slope, known.tree, word_histories(t), classes, known.leaves_of(t.hashes, classes), rate)
                     seen += len(t.hashes)
             if seen:
-                own -= start.value
-                own *= np.float32(seen)
-                yield pa.record_batch([pa.array([seen], pa.int64()), pa.array([own.tobytes()], pa.binary())], ["seen", "moved"])
-
-        updates = training.where(part == number).select("text").mapInArrow(learn, "seen long, moved binary")
-        pairs = updates.rdd.map(lambda r: (r["seen"], np.frombuffer(r["moved"], np.float32)))
-        seen, moved = pairs.treeAggregate((0, np.float32(0)), added, added, depth=3)
-        if seen:
-            weights = weights + (moved / np.float32(seen)).reshape(weights.shape)
-        start.unpersist()
+                for i, new in enumerate(own.reshape(-1, size)):
+                    moved = (new - start[i].value) * np.float32(seen)
+                    yield pa.record_batch([pa.array([i], pa.int32()), pa.array([seen], pa.int64()), pa.array([moved.tobytes()], pa.binary())],
+                                          ["slice", "seen", "moved"])
+
+        updates = training.where(part == number).select("text").mapInArrow(learn, "slice int, seen long, moved binary")
+        sums = updates.rdd.map(lambda r: (r["slice"], (r["seen"], np.frombuffer(r["moved"], np.float32)))).reduceByKey(
+            added, min(len(weights), context.defaultParallelism))
+        means = sums.map(lambda x: (x[0], start[x[0]].value + x[1][1] / np.float32(x[1][0])))
+        for i, mean in means.toLocalIterator():
+            weights[i] = context.broadcast(mean)
+        for old in {id(x): x for x in start}.values():
+            if not any(old is x for x in weights):
+                old.unpersist()
     return weights
 
 
+def whole_weights(slices: list[Broadcast]) -> np.ndarray:
+    """A new copy of the two weight tables, one in each row."""
+    return np.concatenate([x.value for x in slices]).reshape(2, -1)
+
+
 def scored(documents: DataFrame, held_out: Column, shared_words: int = SHARED_WORDS) -> DataFrame:
     """Learn from the rows that are not ``held_out`` and score the whole text of every row.
 
@@ -345,12 +388,13 @@ def scored(documents: DataFrame, held_out: Column, shared_words: int = SHARED_WO
     counts = stored(counted_words(training), "word_counts")
     found, least = word_table(counts, shared_words)
     table = spark.sparkContext.broadcast(found)
-    weights = spark.sparkContext.broadcast(trained_weights(training, table))
+    weights = trained_weights(training, table)
     base_log = float(np.log10(found.total + 0.5 * (found.distinct + 1)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, number = table.value, TaskContext.get().partitionId() << 40
-        model, choices = weights.value[0].reshape(-1, CLASSES), weights.value[1]
+        model, choices = whole_weights(weights)
+        model = model.reshape(-1, CLASSES)
         for batch in batches:
             for lo, hi, raw, at in text_slices(batch.column(1)):
                 t = tokens_of(raw, at)

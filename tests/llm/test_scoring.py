@@ -90,5 +90,21 @@ def test_tables_grow_with_the_training_tokens():
     assert [scoring.table_rows(n) // scoring.ROWS for n in (0, 1 << 22, 1 << 24, 1 << 26, 1 << 32)] == [1, 1, 2, 4, 32]
 
 
+def test_weights_travel_in_slices_of_one_size(spark):
+    table = spark.createDataFrame(rows(), "doc_id long, text string")
+    found, _ = scoring.word_table(scoring.counted_words(table))
+    slices = scoring.trained_weights(table, spark.sparkContext.broadcast(found))
+    assert len(slices) > 1 and all(x.value.shape == (scoring.SLICE,) for x in slices)
+    whole = scoring.whole_weights(slices)
+    assert whole.shape == (2, scoring.ROWS * scoring.CLASSES) and np.isfinite(whole).all() and whole[0].any() and whole[1].any()
+
+
+def test_sums_by_key():
+    keys = np.array([5] * 20 + [1, 7, 1, 5, 7, 7, 9], np.uint16)
+    values = np.arange(2 * len(keys), dtype=np.float32).reshape(-1, 2)
+    found, sums = scoring.sums_by_key(keys, values)
+    assert found.tolist() == [1, 5, 7, 9] and sums.tolist() == [values[keys == k].sum(0).tolist() for k in found]
+
+
 def test_empty_table(spark):
     assert scoring.scored(spark.createDataFrame([], "doc_id long, text string"), F.lit(False)).count() == 0
