@@ -165,6 +165,16 @@ def test_lockstep_cv_matches_single_fits(spark):
         assert acc[k] == pytest.approx(float(np.mean(pred == (yb[held] == 1))))
 
 
+def test_rows_are_scored_in_short_parts():
+    import pandas as pd
+
+    from sondeo.models.candidates import short_parts
+
+    batches = [pd.DataFrame({"a": range(lo, hi)}) for lo, hi in ((0, 2500), (2500, 2500), (2500, 2510))]
+    parts = list(short_parts(iter(batches)))
+    assert max(map(len, parts)) <= 1024 and pd.concat(parts)["a"].tolist() == list(range(2510))
+
+
 def test_candidate_scoring_matches_numpy(spark):
     from sondeo.models.candidates import score_candidates
 
