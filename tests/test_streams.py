@@ -62,3 +62,16 @@ def test_streams_read_tables_stored_as_folders_of_part_files(spark, scratch):
     spark.createDataFrame([("12", "author0", "queso")], POST_SCHEMA).write.mode("append").parquet(f"{scratch}/in/posts.parquet")
     again = {(r["name"], r["word"]): r["n"] for r in streams.post_word_count_stream(spark, f"{scratch}/in", f"{scratch}/out").collect()}
     assert again == counts | {("author0", "queso"): 5}
+
+
+def test_households_stored_as_a_folder_of_part_files_are_scored(spark, sf0001, scratch):
+    class Constant:
+        def score(self, households):
+            return households.select("id", F.lit(1).alias("classification_model"), F.lit(0).alias("regression_model"))
+
+    households = read_table(spark, sf0001, "households_score")
+    households.repartition(3).write.parquet(f"{scratch}/in/households_score.parquet")
+    stream = streams.table_stream(spark, f"{scratch}/in", "households_score")
+    streams.score_household_stream(spark, stream, Constant(), f"{scratch}/out").awaitTermination()
+    found = spark.read.parquet(f"{scratch}/out/scores")
+    assert sorted(r["id"] for r in found.collect()) == sorted(r["id"] for r in households.select("id").distinct().collect())
