@@ -175,6 +175,15 @@ def test_rows_are_scored_in_short_parts():
     assert max(map(len, parts)) <= 1024 and pd.concat(parts)["a"].tolist() == list(range(2510))
 
 
+def test_candidates_are_scored_on_every_part_of_a_batch(spark):
+    from sondeo.models.candidates import score_candidates
+
+    rows = spark.range(0, 3000, 1, 1).select(
+        F.col("id").cast("double").alias("x"), F.lit(1.0).alias("log_ingtot"), (F.col("id") % 2).alias("pobre"))
+    found = score_candidates(rows, ["x"], [-1499.5], [[1.0]], outcome=None, rule="probability").first()
+    assert (found.n, found.tp, found.fp, found.tn, found.fn) == (3000, 750, 750, 750, 750)
+
+
 def test_candidate_scoring_matches_numpy(spark):
     from sondeo.models.candidates import score_candidates
 
