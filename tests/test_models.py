@@ -238,3 +238,15 @@ def test_adaboost_recovers_an_interval_that_one_stump_cannot(spark):
     assert accuracy(one) < 0.8
     assert accuracy(many) > 0.95
     assert all(a > 0 for a in many.alphas)
+
+
+def test_first_rounds_of_adaboost_are_the_shorter_boosting(spark):
+    from pyspark.ml.functions import array_to_vector
+
+    from sondeo.models.trees import fit_adaboost
+
+    rows = spark.range(0, 300, 1, 2).select(array_to_vector(F.array((F.col("id") % 17).cast("double"), (F.col("id") % 5).cast("double"))).alias("features"),
+                                            (F.col("id") % 17 * (F.col("id") % 5) % 3 == 1).cast("double").alias("pobre"))
+    long, short = fit_adaboost(rows, rounds=4, depth=1), fit_adaboost(rows, rounds=2, depth=1)
+    assert len(long.trees) > 2 and long.first(2).alphas == pytest.approx(short.alphas)
+    assert [t.toDebugString.split("\n")[1:] for t in long.first(2).trees] == [t.toDebugString.split("\n")[1:] for t in short.trees]
