@@ -112,6 +112,22 @@ def test_steps_that_go_too_far_are_halved(spark):
     assert np.allclose(glm.fit_penalized_glm(data, len(cols), 0.0, 0.0, link="logit", start=far).coef, near.coef, atol=1e-5)
 
 
+@pytest.mark.parametrize("link", ["probit", "logit"])
+def test_many_penalties_are_fitted_in_shared_passes(spark, monkeypatch, link):
+    df, cols, _, _, _ = _toy(spark)
+    data = glm.glm_data(df, F.array(*cols), "yb").cache()
+    settings = [(a, lam) for a in (0.0, 0.3, 1.0) for lam in (0.01, 0.05, 0.1, 0.4, 3.0)]
+    passes = []
+    for name in ("_pass", "_gradients"):
+        own = getattr(glm, name)
+        monkeypatch.setattr(glm, name, lambda *args, own=own: (passes.append(1), own(*args))[1])
+    fits = glm.fit_penalized_glms(data, 4, settings, link=link, tol=1e-8)
+    assert len(passes) < 2 * len(settings)
+    for (a, lam), fit in list(zip(settings, fits))[::2]:
+        alone = glm.fit_penalized_glm(data, 4, a, lam, link=link, tol=1e-8)
+        assert np.allclose([fit.intercept, *fit.coef], [alone.intercept, *alone.coef], atol=1e-5)
+
+
 def test_confusion_metrics_golden(spark):
     conf = spark.createDataFrame([("m", "test", 3, 2, 4, 1)], "model string, sample string, tp long, fp long, tn long, fn long")
     r = metrics.classification_metrics(conf, ["model", "sample"]).first()
