@@ -77,3 +77,20 @@ def test_unknown_names_are_refused(spark, sf0001):
                  lambda: trees.TreeParams(depth=31).spark_params()):
         with pytest.raises(ValueError):
             call()
+
+
+@pytest.mark.parametrize("regression", [False, True])
+def test_trees_cut_at_a_depth_are_those_grown_to_it(spark, regression):
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.regression import RandomForestRegressor
+
+    rows = spark.range(600).select("id", *[F.rand(i).alias(f"x{i}") for i in range(4)]).withColumn(
+        "y", (F.col("x0") + F.col("x1") * F.rand(9) > 0.8).cast("double"))
+    data = VectorAssembler(inputCols=["x0", "x1", "x2", "x3"], outputCol="features").transform(rows).cache()
+    kind = RandomForestRegressor if regression else RandomForestClassifier
+    fit = lambda depth: kind(labelCol="y", numTrees=9, maxDepth=depth, featureSubsetStrategy="2", subsamplingRate=0.8, seed=1).fit(data)
+    got = trees.tree_means(fit(7), data, {"deep": 9, "low": (9, 3), "lowest": (4, 1)}).select("features", "deep", "low", "lowest").collect()
+    deep, low, lowest = (fit(d).trees for d in (7, 3, 1))
+    for r in got[::7]:
+        mean = lambda members: pytest.approx(sum(t.predict(r.features) for t in members) / len(members))
+        assert r.deep == mean(deep) and r.low == mean(low) and r.lowest == mean(lowest[:4])
