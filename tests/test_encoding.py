@@ -21,3 +21,12 @@ def test_pairwise_products(spark):
     assert pairwise_names(["a", "b", "c"]) == ["a", "b", "c", "a:b", "a:c", "b:c"]
     assert vals == [2.0, 3.0, 0.0, 6.0, 0.0, 0.0]
     assert len(pairwise_names([f"x{i}" for i in range(37)])) == 703
+
+
+def test_main_effects_are_computed_once_for_all_products(spark):
+    df = spark.createDataFrame([(2.0, 3.0, None), (5.0, 7.0, 11.0)], "a double, b double, c double")
+    found = df.select(pairwise_values(F.array(F.sqrt("a") * F.sqrt("a"), "b", "c")).alias("v"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("SQRT(") == 2
+    rows = [[None if v is None else round(v, 9) for v in r.v] for r in found.collect()]
+    assert rows == [[2, 3, None, 6, None, None], [5, 7, 11, 35, 55, 77]]
