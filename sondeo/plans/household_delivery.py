@@ -23,7 +23,7 @@ from ..operators.encoding import factor_levels
 from ..operators.households import SCALED_COLUMNS, TERM_NAMES_37
 from ..sources.tables import read_table, write_csv_table
 from ..session import cut_lineage, work_folder
-from .household_models import (_forest_regressor, _linear, _logit_fit, fit_forest_classifier, prepare_for_scoring,
+from .household_models import (_linear, _logit_fit, fit_forest_classifier, fit_forest_regressor, prepare_for_scoring,
                                tables, tree_inputs)
 
 
@@ -77,7 +77,7 @@ def fit_delivery_models(spark: SparkSession, folder: str, classifier_trees: int
     t = tables(spark, folder)
     design, down, train, _ = tree_inputs(t)
     classifier = fit_forest_classifier(down, num_trees=classifier_trees)
-    regressor = _forest_regressor(num_trees=regressor_trees).fit(train)
+    regressor = fit_forest_regressor(train, num_trees=regressor_trees)
     return DeliveryModels(design, classifier, regressor, t.stats)
 
 
@@ -135,7 +135,7 @@ def poverty_model_leaderboard(spark: SparkSession, folder: str, output_folder: s
     ada = trees.fit_adaboost(down, rounds=10, depth=3)
     parts.append(_holdout_rows(t, "adaboost", ada.score(test).select(
         "id", (F.col("score") > F.lit(0.5)).cast("int").alias("label"))))
-    reg = _forest_regressor(num_trees=100).fit(train)
+    reg = fit_forest_regressor(train, num_trees=100)
     parts.append(_holdout_rows(t, "forest_regressor", reg.transform(test).select(
         "id", capita_label(F.col("prediction"), F.col("npersug"), F.col("lp")).alias("label"))))
     rows = reduce(DataFrame.unionByName, parts)

@@ -43,6 +43,15 @@ def test_forest_votes_equal_a_count_tree_by_tree(spark):
         assert r["all"] == pytest.approx(sum(votes) / 12) and r["some"] == pytest.approx(sum(votes[:5]) / 5)
 
 
+def test_partitions_hold_a_bounded_part_of_a_forest_fit(spark):
+    rows = spark.range(1000, numPartitions=2).select("id", F.rand(1).alias("x"))
+    cut = trees.sized_for_forest(rows, num_trees=50, draws_per_task=5000)
+    sizes = [r["count"] for r in cut.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 10 and max(sizes) <= 110
+    assert cut.orderBy("id").collect() == rows.orderBy("id").collect()
+    assert trees.sized_for_forest(rows, num_trees=5, draws_per_task=5000) is rows
+
+
 def test_nan_ratio_scores_like_a_missing_one(spark, sf0001):
     score = read_table(spark, sf0001, "households_score").limit(20)
     stats = household_models.tables(spark, sf0001).stats
