@@ -52,6 +52,16 @@ def test_partitions_hold_a_bounded_part_of_a_forest_fit(spark):
     assert trees.sized_for_forest(rows, num_trees=5, draws_per_task=5000) is rows
 
 
+def test_poverty_forest_remembers_the_nodes_of_rows(spark):
+    rows = spark.range(600).select(*[F.rand(i).alias(f"x{i}") for i in range(4)]).withColumn(
+        "pobre", (F.col("x0") + F.col("x1") * F.rand(9) > 0.8).cast("double"))
+    data = VectorAssembler(inputCols=["x0", "x1", "x2", "x3"], outputCol="features").transform(rows).cache()
+    est = household_models._forest_classifier(num_trees=12)
+    assert est.getCacheNodeIds()
+    grown = [e.fit(data).toDebugString.split("\n", 1)[1] for e in (est, est.copy().setCacheNodeIds(False))]
+    assert grown[0] == grown[1]
+
+
 def test_nan_ratio_scores_like_a_missing_one(spark, sf0001):
     score = read_table(spark, sf0001, "households_score").limit(20)
     stats = household_models.tables(spark, sf0001).stats
