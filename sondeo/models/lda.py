@@ -23,11 +23,10 @@ _BATCH = 4096
 
 
 def digamma(x: np.ndarray) -> np.ndarray:
-    """Derivative of log gamma for positive numbers: shifted above 6, then by its series."""
-    x, out = np.array(x, float), np.zeros(np.shape(x))
-    while (low := x < 6).any():
-        out[low] -= 1 / x[low]
-        x[low] += 1
+    """Derivative of log gamma for positive numbers: shifted up by 6, then by its series."""
+    x = np.asarray(x, float)
+    out = -sum(1 / (x + i) for i in range(6))
+    x = x + 6
     y = 1 / (x * x)
     return out + np.log(x) - 0.5 / x - y * (1 / 12 - y * (1 / 120 - y / 252))
 
@@ -51,21 +50,23 @@ class TopicModel:
         and their entries follow one another.
         """
         begin = np.flatnonzero(np.diff(document, prepend=-1))
-        likely = np.exp(digamma(self.weights) - digamma(self.weights.sum(1, keepdims=True))).T[term]
-        theta = np.full((len(begin), len(self.weights)), self.alpha + 1.0)
+        # One row for each topic: sums over topics and over a document's entries then run along whole rows.
+        likely = np.take(np.exp(digamma(self.weights) - digamma(self.weights.sum(1, keepdims=True))), term, axis=1)
+        theta = np.full((len(self.weights), len(begin)), self.alpha + 1.0)
         for _ in range(rounds):
-            share = np.exp(digamma(theta) - digamma(theta.sum(1, keepdims=True)))
-            seen = np.maximum((share[document] * likely).sum(1), 1e-300)
-            new = self.alpha + share * np.add.reduceat(likely * (count / seen)[:, None], begin)
+            share = np.exp(digamma(theta) - digamma(theta.sum(0)))
+            seen = np.maximum((np.take(share, document, axis=1) * likely).sum(0), 1e-300)
+            new = self.alpha + share * np.add.reduceat(likely * (count / seen), begin, axis=1)
             moved = np.abs(new - theta).sum() / new.sum()
             theta = new
             if moved < 1e-4:
                 break
-        share = np.exp(digamma(theta) - digamma(theta.sum(1, keepdims=True)))
-        seen = np.maximum((share[document] * likely).sum(1), 1e-300)
-        by_term = share[document] * likely * (count / seen)[:, None]
-        expected = np.stack([np.bincount(term, by_term[:, k], self.weights.shape[1]) for k in range(len(self.weights))])
-        return theta, expected, float((count * np.log(seen)).sum())
+        share = np.exp(digamma(theta) - digamma(theta.sum(0)))
+        by_term = np.take(share, document, axis=1) * likely
+        seen = np.maximum(by_term.sum(0), 1e-300)
+        by_term *= count / seen
+        expected = np.stack([np.bincount(term, own, self.weights.shape[1]) for own in by_term])
+        return theta.T, expected, float((count * np.log(seen)).sum())
 
 
 def _entries(indices: pa.Array, counts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
