@@ -23,15 +23,14 @@ from .lookup import anti_join_words, checked_broadcast, word_set
 def normalize_text(posts: DataFrame, stopwords: DataFrame) -> DataFrame:
     """(id, name, clean_text): folded, lower-cased, alphanumeric words with stopwords removed.
 
-    The folded stopword list is one small array joined to every row, so the text never
-    leaves its row; a word list too large for that is removed by an anti join instead.
+    The folded stopwords are a set inside the expression, so the text never leaves its
+    row; a word list too large for that is removed by an anti join instead.
     """
     words = split_words(clean_for_topics(F.col("text")))
     stops = word_set(stopwords, "word", fold_lower)
     if stops is not None:
-        kept = remove_words(words, F.col("words"))
-        return posts.crossJoin(F.broadcast(stops)).select(
-            "id", "name", F.when(F.col("text").isNotNull(), F.array_join(kept, " ")).alias("clean_text"))
+        kept = remove_words(words, stops)
+        return posts.select("id", "name", F.when(F.col("text").isNotNull(), F.array_join(kept, " ")).alias("clean_text"))
     exploded = posts.select("id", F.posexplode(words).alias("_pos", "_w"))
     kept_rows = anti_join_words(exploded, "_w", stopwords, "word", fold_lower)
     joined = kept_rows.groupBy("id").agg(F.array_join(F.transform(

@@ -215,6 +215,24 @@ def test_long_stopword_list_takes_the_join_path(spark, monkeypatch):
     assert inline == joined == {"p1": "casa montana", "p2": None, "p3": ""}
 
 
+def test_uses_of_the_pruned_counts_do_not_derive_the_vocabulary_again(spark, sf0001, capsys):
+    t = P.term_tables(spark, sf0001)
+    t.pruned.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+    assert {r.term for r in t.pruned.select("term").distinct().collect()} == {r.term for r in t.vocabulary.collect()}
+
+
+def test_stopwords_are_looked_up_without_a_join(spark, capsys):
+    # made-up post for the test
+    posts = spark.createDataFrame([("p1", "ana", "la casa de la casa")], "id string, name string, text string")
+    stops = spark.createDataFrame([("la", "es"), ("de", "es"), (None, "es")], "word string, lang string")
+    clean = topics.normalize_text(posts, stops)
+    clean.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert clean.first().clean_text == "casa casa"
+    assert topics.normalize_text(posts, stops.limit(0)).first().clean_text == "la casa de la casa"
+
+
 def test_dense_matrix_matches_long_form(spark):
     rows = [("d1", "a", 3), ("d1", "c", 1), ("d2", "b", 2)]
     weights = spark.createDataFrame(rows, "id string, term string, weight int")
